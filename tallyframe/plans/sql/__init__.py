@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file answers one query over tables registered as views
 under their own names. A ``{{other}}`` marker includes ``other.sql`` as a
 parenthesised subquery (or, for ``*_expr`` files, as a bare expression), so
-shared parts such as the population tables are written once. The files are
+shared parts such as the population tables are written once. Files whose
+name starts with ``_`` are such parts, not queries. The files are
 used by the test suite to check the Spark jobs.
 """
 
@@ -36,4 +37,4 @@ def reference_sql(name: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have reference SQL (not the shared parts)."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if not n.endswith("_expr"))
+    return sorted(n for n in names if not n.startswith("_"))

@@ -4,5 +4,5 @@ WITH ages AS (
 ), counted AS (
     SELECT age, count(*)::BIGINT AS n_rows FROM ages GROUP BY age
 )
-SELECT age AS age_raw, {{age_band_expr}} AS band, n_rows
+SELECT age AS age_raw, {{_age_band_expr}} AS band, n_rows
 FROM (SELECT *, regexp_extract(age, '[0-9]+') AS digits FROM counted) x

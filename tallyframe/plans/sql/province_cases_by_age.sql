@@ -6,7 +6,7 @@ WITH lines AS (
                 THEN CAST(try_strptime(date_report, '%d-%m-%Y') AS DATE) END AS date
     FROM case_lines
 ), banded AS (
-    SELECT province, date, {{age_band_expr}} AS age
+    SELECT province, date, {{_age_band_expr}} AS age
     FROM (SELECT *, regexp_extract(age, '[0-9]+') AS digits FROM lines
           WHERE province IS NOT NULL AND date IS NOT NULL) x
 ), counted AS (

@@ -11,14 +11,20 @@ DataFrame work.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The walker below runs in Python workers; ship this module's code with the
+# task so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType()),

@@ -110,11 +110,13 @@ LOG_SCHEMA = T.StructType(
 class KeyedTable:
     """A table holding one row per key, merged batch by batch.
 
-    ``combine`` turns the union of the kept rows of the touched buckets and a
-    new batch into the new kept rows (for example, the latest version per key,
-    or summed counts per key). Only touched buckets are rewritten, so a small
-    load into a large table costs in proportion to the load. One writer at a
-    time.
+    ``combine(rows, keys)`` turns the union of the kept rows of the touched
+    buckets and a new batch into the new kept rows, grouping by ``keys`` (for
+    example, the latest version per key, or summed counts per key). The union
+    is hash-partitioned by bucket first, so each task writes exactly one bucket
+    and the grouping needs no further shuffle. Only touched buckets are
+    rewritten: a small load into a large table costs in proportion to the
+    load. Size ``n_buckets`` so one bucket fits one task. One writer at a time.
     """
 
     def __init__(
@@ -123,7 +125,7 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         schema: T.StructType,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, list[str]], DataFrame],
         n_buckets: int = 64,
         bucket_keys: Sequence[str] | None = None,
     ):
@@ -136,14 +138,15 @@ class KeyedTable:
         self.bucket_keys = list(bucket_keys or keys)
         self.log_path = f"{self.root}/_log"
 
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
+        """The bucket of a row, from its bucket keys."""
         return F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.n_buckets)).cast("int")
 
-    def _log(self) -> DataFrame | None:
+    def log(self) -> DataFrame | None:
         return _read_log(self.spark, self.log_path, LOG_SCHEMA)
 
     def _current_log(self) -> list:
-        log = self._log()
+        log = self.log()
         if log is None:
             return []
         latest = log.groupBy("bucket").agg(F.max_by(F.struct(*log.columns), "version").alias("m")).select("m.*")
@@ -151,35 +154,53 @@ class KeyedTable:
 
     def watermark(self) -> datetime.datetime | None:
         """The greatest watermark committed so far (None before the first merge)."""
-        log = self._log()
+        log = self.log()
         if log is None:
             return None
         return log.agg(F.max("watermark")).first()[0]
 
+    def buckets_after(self, watermark: datetime.datetime | None) -> list[int]:
+        """Buckets rewritten by commits whose watermark is later than ``watermark``."""
+        log = self.log()
+        if log is None:
+            return []
+        if watermark is not None:
+            log = log.filter(F.col("watermark") > F.lit(watermark))
+        return sorted(r[0] for r in log.select("bucket").distinct().collect())
+
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         rows = self._current_log()
-        paths = [r["path"] for r in rows if buckets is None or r["bucket"] in set(buckets)]
+        wanted = None if buckets is None else set(buckets)
+        paths = [r["path"] for r in rows if wanted is None or r["bucket"] in wanted]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, batch: DataFrame, watermark: datetime.datetime | None = None) -> int:
-        """Merge ``batch`` (rows in this table's schema); returns the new version."""
-        log = self._log()
+    def merge(
+        self,
+        batch: DataFrame,
+        watermark: datetime.datetime | None = None,
+        replace: bool = False,
+        buckets: Sequence[int] | None = None,
+    ) -> int:
+        """Merge ``batch`` (rows in this table's schema) and return the new
+        version. With ``replace``, the batch's buckets are rewritten from the
+        batch alone. ``buckets`` names the touched buckets when the caller
+        already knows them; else one small aggregate finds them."""
+        log = self.log()
         version = 1 if log is None else (log.agg(F.max("version")).first()[0] or 0) + 1
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect())
+        if buckets is None:
+            buckets = [r[0] for r in batch.select(self.bucket().alias("b")).distinct().collect()]
+        touched = sorted(buckets)
         if not touched:
             return version - 1
-        kept = self.read(touched)
-        merged = self.combine(kept.unionByName(batch)).withColumn("_bucket", self._bucket())
+        rows = batch if replace else self.read(touched).unionByName(batch)
+        rows = rows.withColumn("_bucket", self.bucket()).repartition(self.n_buckets, "_bucket")
+        merged = self.combine(rows, ["_bucket", *self.keys])
         vpath = f"{self.root}/v={version:09d}"
-        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(vpath)
+        merged.select(*self.schema.fieldNames(), "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(vpath)
         committed = _now()
-        rows = [(version, b, f"{vpath}/_bucket={b}", watermark, committed) for b in touched]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        entries = [(version, b, f"{vpath}/_bucket={b}", watermark, committed) for b in touched]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
-
-
-def run_id() -> str:
-    return new_run_id()
