@@ -20,9 +20,23 @@ def day_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if day_column_date(c) is not None]
 
 
-def _day_from_name(c: str) -> F.Column:
-    # The variable column of an unpivot holds the day column's name.
-    return F.to_date(F.substring(F.col(c), 3, 10), "yyyy_MM_dd")
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _dates_of(days: Sequence[str]) -> F.Column:
+    """A literal array of the dates the day columns name, in the same order."""
+    # One SQL expression instead of one call per day keeps plan building fast
+    # for tables with hundreds of day columns.
+    return F.expr("array(" + ", ".join(f"DATE'{day_column_date(c)}'" for c in days) + ")")
+
+
+def _long_positions(df: DataFrame, ids: Sequence[str], days: Sequence[str], value: str) -> DataFrame:
+    # One array of the row's day values exploded with positions: a single
+    # generator over one array, which stays compact in generated code however
+    # many day columns there are (a 700-way unpivot does not).
+    values = F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS BIGINT)" for c in days) + ")")
+    return df.select(*ids, F.posexplode(values).alias("_pos", value))
 
 
 def unpivot_days(
@@ -31,8 +45,8 @@ def unpivot_days(
     """One row per input row and day column: ``ids``, ``date``, ``value``.
     Missing values are kept as NULL."""
     days = list(days) if days is not None else day_columns(df)
-    long = df.unpivot(list(ids), days, "_day", value)
-    return long.select(*ids, _day_from_name("_day").alias(date), F.col(value).cast("long").alias(value))
+    long = _long_positions(df, ids, days, value)
+    return long.select(*ids, F.element_at(_dates_of(days), F.col("_pos") + 1).alias(date), value)
 
 
 def sum_days_by(
@@ -41,15 +55,15 @@ def sum_days_by(
     """Dense per-key daily totals of a wide table: one row per key and day
     column, the sum over the key's rows with NULL counted as 0.
 
-    The rows are unpivoted before the sum so one aggregate serves every day;
-    the partial aggregate leaves one row per key and day in each partition,
-    and the day name becomes a date only after the shuffle.
+    The rows are turned long before the sum so one aggregate serves every
+    day; the partial aggregate leaves one row per key and day in each
+    partition, and the day position becomes a date only after the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     days = list(days) if days is not None else day_columns(df)
-    long = df.select(*keys, *days).unpivot(keys, days, "_day", "_v")
-    summed = long.groupBy(*keys, "_day").agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias(value))
-    return summed.select(*keys, _day_from_name("_day").alias(date), value)
+    long = _long_positions(df, keys, days, "_v")
+    summed = long.groupBy(*keys, "_pos").agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias(value))
+    return summed.select(*keys, F.element_at(_dates_of(days), F.col("_pos") + 1).alias(date), value)
 
 
 def rename_by_pattern(df: DataFrame, pattern: str, to: str) -> DataFrame:

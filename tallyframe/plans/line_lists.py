@@ -73,18 +73,31 @@ def quarantine(lines: DataFrame, date_col: str, id_col: str) -> DataFrame:
 
 def province_series(rows: DataFrame, pops: DataFrame) -> SeriesResult:
     """Daily counts, running totals, day axis and rates from placed rows."""
-    counted = counted_series(rows, "province")
+    return province_series_from_counts(daily_counts(rows, "province"), pops)
+
+
+def province_series_from_counts(counts: DataFrame, pops: DataFrame) -> SeriesResult:
+    """The province series from daily counts (``province``, ``date``, ``count``)."""
+    counted = days_since_first(running_total(counts, "province"), "province")
     unmatched = unmatched_entities(counted, pops, "province")
     joined = with_rates(join_population(counted, pops, "province"))
     series = joined.withColumn("date_str", iso_date_str("date")).select(*PROVINCE_SERIES_COLUMNS)
     return SeriesResult(series, unmatched)
 
 
+def banded_counts(rows: DataFrame) -> DataFrame:
+    """Rows counted per ``province``, ``date`` and age band (``age``)."""
+    return daily_counts(rows.withColumn("age", age_band("age")), ["province", "age"])
+
+
 def age_series(rows: DataFrame) -> DataFrame:
     """Daily counts per province and age band, running totals per band and the
     day axis per province. Rows need ``province``, ``date`` and ``age``."""
-    banded = rows.withColumn("age", age_band("age"))
-    counted = daily_counts(banded, ["province", "age"])
+    return age_series_from_counts(banded_counts(rows))
+
+
+def age_series_from_counts(counted: DataFrame) -> DataFrame:
+    """The age series from counts per ``province``, ``date`` and ``age``."""
     # The province-wide window first: its exchange on province also satisfies
     # the band window, so both share one shuffle.
     counted = days_since_first(counted, "province")

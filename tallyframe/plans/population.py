@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import parse_grouped_number, strip_footnotes
 from tallyframe.operators.population import append_rows, latest_population, subtract_population
+from tallyframe.session import shared_dir
 from tallyframe.sources.html import table_cells, table_rows
 from tallyframe.sources.tables import Tables
 
@@ -73,8 +74,14 @@ def build_country_population(
     pops = append_rows(spark, pops, "country", extra)
     amounts = dict(extra)
     for parent, child in carved_out:
-        require_entity(pops, "country", parent)
         pops = subtract_population(pops, "country", parent, amounts[child])
+    # Materialise the small table once in the shared folder: the presence
+    # check and every series that joins it then read it without parsing the
+    # page again.
+    shared_dir(spark)
+    pops = pops.checkpoint(eager=True)
+    for parent, _ in carved_out:
+        require_entity(pops, "country", parent)
     return pops
 
 

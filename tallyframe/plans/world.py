@@ -147,7 +147,8 @@ def wide_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         last = datetime.date.fromisoformat(dates[-1]) if dates else None
         span = (last - first).days + 1 if dates else 0
         missing = span - len(set(dates)) if dates else None
-        nulls = F.size(F.filter(F.array(*good), lambda v: v.isNull())) if good else F.lit(0)
+        cells = F.expr("array(" + ", ".join("`" + c + "`" for c in good) + ")") if good else None
+        nulls = F.size(F.filter(cells, lambda v: v.isNull())) if good else F.lit(0)
         stats = wide.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(nulls.cast("long")), F.lit(0)).cast("long").alias("n_null_cells"))
         parts.append(
             stats.select(
