@@ -26,9 +26,9 @@ def test_spans_expand_to_every_position():
     cells = {(t, r, c): (h, x) for _, t, _, _, r, c, h, x in page_cells(1, PAGE)}
     assert cells[(0, 0, 1)] == (False, "1,000")
     assert cells[(1, 1, 0)] == (True, "Country")  # rowspan from the row above
-    assert cells[(1, 1, 2)] == (True, "2018")
+    assert cells[(1, 1, 3)] == (True, "2018")
     assert cells[(1, 3, 1)] == (False, "North")  # rowspan into the next data row
-    assert cells[(1, 3, 2)] == (False, "2,000")
+    assert cells[(1, 3, 3)] == (False, "2,000")
     assert cells[(1, 4, 0)] == cells[(1, 4, 1)] == (False, "World")  # colspan
     assert cells[(1, 2, 0)] == (False, "Aland[a] & co")  # entities decoded
     assert cells[(1, 3, 0)] == (False, "Bryn [note 2]")
@@ -41,7 +41,7 @@ def _pages(spark, rows):
 
 def test_country_population_from_latest_fetch(spark):
     old = PAGE.replace("1,100", "9").replace("2,200", "9")
-    page = PAGE.replace("World</td>", "World</td>").replace("</table>\n<p>", "<tr><td>Drovania</td><td>X</td><td>1</td><td>5,000,000</td></tr></table>\n<p>")
+    page = PAGE.replace("World</td>", "World</td>").replace("</table>\n<p>", "<tr><td>Drovania</td><td>X</td><td>Y</td><td>1</td><td>5,000,000</td></tr></table>\n<p>")
     rows = [
         (1, population.COUNTRY_PAGE_URL, old, datetime.datetime(2020, 1, 1)),
         (2, population.COUNTRY_PAGE_URL, page, datetime.datetime(2021, 1, 1)),
