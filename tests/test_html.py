@@ -12,11 +12,11 @@ from tallyframe.sources.html import page_cells, table_cells
 PAGE = """<html><body>
 <table class="infobox"><tr><th>Total</th><td>1,000</td></tr></table>
 <table id="main" class="wikitable sortable">
-<tr><th rowspan="2">Country</th><th rowspan="2">Region</th><th colspan="2">Population</th></tr>
+<tr><th rowspan="2">Country</th><th rowspan="2">Region</th><th rowspan="2">Sub</th><th colspan="2">Population</th></tr>
 <tr><th>2018</th><th>2019</th></tr>
-<tr><td>Aland[a] &amp; co</td><td rowspan="2">North</td><td>1,000</td><td>1,100</td></tr>
-<tr><td>Bryn [note 2]</td><td>2,000</td><td>2,200</td></tr>
-<tr><td colspan="2">World</td><td>3,000</td><td>3,300</td></tr>
+<tr><td>Aland[a] &amp; co</td><td rowspan="2">North</td><td>N1</td><td>1,000</td><td>1,100</td></tr>
+<tr><td>Bryn\u00a0[note 2]</td><td>N2</td><td>2,000</td><td>2,200</td></tr>
+<tr><td colspan="2">World</td><td>-</td><td>3,000</td><td>3,300</td></tr>
 </table>
 <p>No table here</p>
 </body></html>"""
