@@ -74,6 +74,63 @@ def country_alias_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def folded_name(c: str) -> F.Column:
+    """A name with runs of white space made one space, trimmed and lower-cased:
+    the spelling differences a region join should forgive."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"[ \t\r\n]+", " ")))
+
+
+def region_alias_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw health-region spelling of both line lists and the cumulative
+    feed, with row counts per source and its match in the region table.
+
+    ``match`` is ``exact`` when the raw text is a region name, ``folded`` when
+    exactly one region name equals it up to case and white space (the name is
+    then given), ``ambiguous`` when several do and ``none`` otherwise; NULL and
+    ``Not Reported`` fall under ``none``. ``province`` is that of the matched
+    region's latest row.
+    """
+    t = Tables(spark, base_dir)
+    raw = (
+        t.case_lines.select("health_region", F.lit("case").alias("src"))
+        .unionByName(t.death_lines.select("health_region", F.lit("death").alias("src")))
+        .unionByName(t.cumulative_feed.select("health_region", F.lit("feed").alias("src")))
+    )
+    # One aggregate over the three scans; each partial aggregate holds only
+    # the distinct spellings it met.
+    counted = raw.groupBy(F.col("health_region").alias("health_region_raw")).agg(
+        *[F.count(F.when(F.col("src") == F.lit(s), 1)).alias(f"n_{s}_rows") for s in ("case", "death", "feed")]
+    )
+    regions = t.health_regions.groupBy("hr_name").agg(
+        F.max_by("province", F.struct("updated_at", "hr_id")).alias("province")
+    )
+    exact = regions.select(F.col("hr_name").alias("exact_name"), F.col("province").alias("exact_province"))
+    folded = regions.groupBy(folded_name("hr_name").alias("fold")).agg(
+        F.min("hr_name").alias("folded_name"),
+        F.min_by("province", "hr_name").alias("folded_province"),
+        F.count(F.lit(1)).alias("n_candidates"),
+    )
+    joined = counted.join(exact, F.col("health_region_raw") == F.col("exact_name"), "left").join(
+        folded, folded_name("health_region_raw") == F.col("fold"), "left"
+    )
+    unique = F.col("n_candidates") == 1
+    return joined.select(
+        "health_region_raw",
+        F.coalesce("exact_name", F.when(unique, F.col("folded_name"))).alias("health_region"),
+        F.when(F.col("exact_name").isNotNull(), F.col("exact_province"))
+        .when(unique, F.col("folded_province"))
+        .alias("province"),
+        F.when(F.col("exact_name").isNotNull(), F.lit("exact"))
+        .when(unique, F.lit("folded"))
+        .when(F.col("n_candidates") > 1, F.lit("ambiguous"))
+        .otherwise(F.lit("none"))
+        .alias("match"),
+        "n_case_rows",
+        "n_death_rows",
+        "n_feed_rows",
+    )
+
+
 def unmatched_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per published series, the entities with no row in their population table."""
     t = Tables(spark, base_dir)

@@ -16,8 +16,8 @@ from tallyframe.functions.text import is_revised, parse_cumulative
 from tallyframe.operators.latest import latest_per_key
 from tallyframe.operators.population import join_population, unmatched_entities, with_rates
 from tallyframe.operators.series import days_since_first, difference_from_previous, keep_increases
-from tallyframe.plans.line_lists import PROVINCE_SERIES_COLUMNS, SeriesResult
-from tallyframe.plans.population import region_population
+from tallyframe.plans.line_lists import PROVINCE_SERIES_COLUMNS, SeriesResult, province_series_from_counts
+from tallyframe.plans.population import build_province_population, region_population
 from tallyframe.sources.tables import Tables
 
 TYPED_COLUMNS = ["health_region", "province", "metric", "date", "value", "revised", "loaded_at"]
@@ -76,6 +76,28 @@ def testing_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return metric_series(Tables(spark, base_dir), "testing").series
 
 
+def recovered_series_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily recovery increases of the health regions summed per province and
+    day, with running totals, day axis and rates from the province page.
+
+    Each region is differenced on its own days first (a province total of
+    running totals would mix regions that report on different days), and
+    downward corrections are left out as in the region series. A region's
+    rows are placed in the province named on the feed row, so regions the
+    region table lacks still count.
+    """
+    t = Tables(spark, base_dir)
+    latest = latest_values(typed_feed(t.cumulative_feed.filter(F.col("metric") == F.lit("recovered"))))
+    rows = latest.select("health_region", "province", "date", "value")
+    kept = keep_increases(difference_from_previous(rows, "health_region", "date", "value", "count"))
+    daily = (
+        kept.filter(F.col("province").isNotNull())
+        .groupBy("province", "date")
+        .agg(F.sum("count").cast("long").alias("count"))
+    )
+    return province_series_from_counts(daily, build_province_population(t.population_pages)).series
+
+
 def feed_typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed row with typed date and value and the revision flag."""
     return typed_feed(Tables(spark, base_dir).cumulative_feed).select(*TYPED_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band
-from tallyframe.functions.dates import days_between, utc_date, week_start
+from tallyframe.functions.dates import days_between, strict_dmy_date, utc_date, week_start
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
 from tallyframe.functions.rates import per_million, ratio
 from tallyframe.operators.population import join_population
@@ -253,3 +253,36 @@ def test_positivity_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("tests", F.lit(0)).cast("long").alias("tests"),
     )
     return both.withColumn("positivity", ratio("cases", "tests"))
+
+
+def testing_positivity_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly cases per new test per health region: the finer grain of the
+    province positivity report.
+
+    Cases are the line-list rows with a valid report date and a named region
+    (``Not Reported`` is not a region); tests are the region's daily test
+    increases from the feed. Weeks with cases but no tests, or tests but no
+    cases, are kept with a zero on the missing side and a NULL positivity
+    when there are no tests.
+    """
+    t = Tables(spark, base_dir)
+    region = F.col("health_region")
+    cases = (
+        t.case_lines.select("health_region", strict_dmy_date(CASE_DATE).alias("date"))
+        .filter(F.col("date").isNotNull() & region.isNotNull() & (region != F.lit("Not Reported")))
+        .groupBy("health_region", week_start("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
+    latest = feeds.latest_values(feeds.typed_feed(t.cumulative_feed.filter(F.col("metric") == F.lit("testing"))))
+    tests = (
+        feeds.increases(latest, "testing")
+        .groupBy("health_region", week_start("date").alias("week_start"))
+        .agg(F.sum("count").cast("long").alias("tests"))
+    )
+    both = cases.join(tests, on=["health_region", "week_start"], how="full").select(
+        "health_region",
+        "week_start",
+        F.coalesce("cases", F.lit(0)).cast("long").alias("cases"),
+        F.coalesce("tests", F.lit(0)).cast("long").alias("tests"),
+    )
+    return both.withColumn("positivity", ratio("cases", "tests"))
