@@ -56,10 +56,19 @@ def increases(latest: DataFrame, metric: str) -> DataFrame:
     return days_since_first(kept, "health_region")
 
 
+def metric_increases(tables: Tables, metric: str) -> DataFrame:
+    """Daily increases of one metric per region from the raw feed."""
+    latest = latest_values(typed_feed(tables.cumulative_feed.filter(F.col("metric") == F.lit(metric))))
+    return increases(latest, metric)
+
+
 def metric_series(tables: Tables, metric: str, pops: DataFrame | None = None) -> SeriesResult:
     pops = pops if pops is not None else region_population(tables.health_regions)
-    latest = latest_values(typed_feed(tables.cumulative_feed.filter(F.col("metric") == F.lit(metric))))
-    counted = increases(latest, metric)
+    return series_from_increases(metric_increases(tables, metric), pops)
+
+
+def series_from_increases(counted: DataFrame, pops: DataFrame) -> SeriesResult:
+    """The region series with rates, and its regions without a population."""
     unmatched = unmatched_entities(counted, pops, "health_region")
     joined = with_rates(join_population(counted, pops, "health_region"))
     cols = ["health_region"] + PROVINCE_SERIES_COLUMNS[1:]

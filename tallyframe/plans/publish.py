@@ -6,6 +6,8 @@ copy current and never stops the others. Population tables are built once
 per run and checkpointed to the shared folder, then shared by every series.
 Each line list is scanned once: a single aggregate at the finest grain
 (raw province, day, band) feeds both its age series and its province series.
+Likewise each wide feed and the recovery metric are reshaped once into a
+small daily table that serves the dataset and the unmatched-entity report.
 """
 
 from __future__ import annotations
@@ -80,10 +82,15 @@ def _report_unmatched(store: DatasetStore, run_id: str, unmatched: dict) -> None
     store.commit("unmatched_entities", run_id, path, "parquet", None)
 
 
-def world_datasets(spark: SparkSession, t: Tables) -> tuple[dict, dict]:
+def world_datasets(spark: SparkSession, t: Tables) -> tuple[dict, dict, list[DataFrame]]:
     countries = build_country_population(spark, t.population_pages)
-    built = {world.SERIES_OF_FEED[feed]: world.world_series(t.read(table), countries) for feed, table in world.FEEDS.items()}
-    return {k: (lambda r=r: r.series) for k, r in built.items()}, {k: r.unmatched for k, r in built.items()}
+    # The daily changes (countries x days) are kept for the run: the dataset
+    # and the unmatched-entity report both start from them, so each wide feed
+    # is read and reshaped once.
+    changes = {world.SERIES_OF_FEED[feed]: world.daily_changes(t.read(table)).persist() for feed, table in world.FEEDS.items()}
+    built = {k: world.series_from_changes(c, countries) for k, c in changes.items()}
+    datasets = {k: (lambda r=r: r.series) for k, r in built.items()}
+    return datasets, {k: r.unmatched for k, r in built.items()}, list(changes.values())
 
 
 def _line_list_counts(lines: DataFrame, date_col: str) -> DataFrame:
@@ -104,7 +111,8 @@ def province_datasets(spark: SparkSession, t: Tables) -> tuple[dict, dict, list[
 
     cases = by_province(case_counts)
     deaths = by_province(death_counts)
-    recovered = feeds.metric_series(t, "recovered", regions)
+    recovered_increases = feeds.metric_increases(t, "recovered").persist()
+    recovered = feeds.series_from_increases(recovered_increases, regions)
     datasets = {
         "province_cases_by_age": lambda: line_lists.age_series_from_counts(case_counts),
         "province_deaths_by_age": lambda: line_lists.age_series_from_counts(death_counts),
@@ -117,7 +125,7 @@ def province_datasets(spark: SparkSession, t: Tables) -> tuple[dict, dict, list[
         "province_deaths_series": deaths.unmatched,
         "recovered_series": recovered.unmatched,
     }
-    return datasets, unmatched, [case_counts, death_counts]
+    return datasets, unmatched, [case_counts, death_counts, recovered_increases]
 
 
 def _store(spark: SparkSession) -> DatasetStore:
@@ -133,11 +141,13 @@ def publish(spark: SparkSession, base_dir: str, sides: tuple[str, ...] = ("world
     unmatched: dict = {}
     try:
         if "world" in sides:
-            datasets, missing = world_datasets(spark, t)
+            datasets, missing, kept = world_datasets(spark, t)
+            cached += kept
             results += _publish(spark, store, run_id, datasets)
             unmatched.update(missing)
         if "provinces" in sides:
-            datasets, missing, cached = province_datasets(spark, t)
+            datasets, missing, kept = province_datasets(spark, t)
+            cached += kept
             results += _publish(spark, store, run_id, datasets)
             unmatched.update(missing)
         _report_unmatched(store, run_id, unmatched)

@@ -37,18 +37,30 @@ def country_totals(wide: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES
     return sum_days_by(named, "country")
 
 
-def world_series(wide: DataFrame, pops: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> SeriesResult:
+def daily_changes(wide: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """Daily changes per country from a wide cumulative feed: ``count`` is the
     change from the previous day (0 on the first), rows with no change are
-    dropped and downward corrections kept; rates per million people."""
+    dropped and downward corrections kept. One row per country and changed
+    day, so the table is bounded by countries x days."""
     totals = country_totals(wide, aliases)
     diffed = difference_from_previous(totals, "country", "date", "cumsum", "count", first=0)
-    changed = days_since_first(keep_changes(diffed), "country")
+    return days_since_first(keep_changes(diffed), "country")
+
+
+def series_from_changes(changed: DataFrame, pops: DataFrame) -> SeriesResult:
+    """The published series (rates per million people) and its countries
+    without a population, from the daily changes."""
     unmatched = unmatched_entities(changed, pops, "country")
     series = with_rates(join_population(changed, pops, "country")).select(*WORLD_SERIES_COLUMNS)
     return SeriesResult(series, unmatched)
 
 
+def world_series(wide: DataFrame, pops: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> SeriesResult:
+    """Daily changes per country from a wide cumulative feed with rates per
+    million people (see ``daily_changes``)."""
+    return series_from_changes(daily_changes(wide, aliases), pops)
+
+
 def _series(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     t = Tables(spark, base_dir)
     pops = build_country_population(spark, t.population_pages)
