@@ -219,7 +219,9 @@ def fit_logistic(days: np.ndarray, cumulative: np.ndarray) -> tuple[float, float
     def best_on(rates: np.ndarray, mids: np.ndarray):
         r = rates[:, None, None]
         m = mids[None, :, None]
-        f = 1.0 / (1.0 + np.exp(-r * (t[None, None, :] - m)))
+        # The logistic written with tanh: the same values, and no overflow far
+        # from the midpoint.
+        f = 0.5 * (1.0 + np.tanh(0.5 * r * (t[None, None, :] - m)))
         k = np.maximum((f * y).sum(-1) / np.maximum((f * f).sum(-1), 1e-12), 0.0)
         sse = ((k[..., None] * f - y) ** 2).sum(-1)
         i, j = np.unravel_index(np.argmin(sse), sse.shape)
