@@ -54,8 +54,17 @@ DEATH_COLUMNS = [
 ]
 
 
-def latest_versions(lines: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``: its row with the greatest ``loaded_at``."""
+def latest_versions(lines: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: its row with the greatest ``loaded_at``.
+
+    ``columns`` names the columns the caller keeps (``loaded_at`` is added).
+    Projecting before the aggregate matters: the winning version travels
+    whole through the shuffle, and the optimizer cannot drop fields from it
+    afterwards, so unused wide text columns would be read and moved.
+    """
+    if columns is not None:
+        keep = [key] + [c for c in columns if c not in (key, "loaded_at")] + ["loaded_at"]
+        lines = lines.select(*keep)
     return latest_per_key(lines, [key], ["loaded_at"])
 
 
@@ -120,20 +129,20 @@ def death_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def curated_province_cases_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The province case series counting each case once, in its latest version."""
     t = Tables(spark, base_dir)
-    latest = latest_versions(t.case_lines.select(*CASE_COLUMNS), "case_id")
+    latest = latest_versions(t.case_lines, "case_id", [CASE_DATE, "province"])
     return province_series(placed(latest, CASE_DATE), build_province_population(t.population_pages)).series
 
 
 def case_death_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each death tied to its case, with days from case report to death report."""
     t = Tables(spark, base_dir)
-    deaths = latest_versions(t.death_lines.select(*DEATH_COLUMNS), "death_id").select(
+    deaths = latest_versions(t.death_lines, "death_id", ["case_id", DEATH_DATE, "province"]).select(
         "death_id",
         "case_id",
         strict_dmy_date(DEATH_DATE).alias("death_date"),
         canonical_name("province", PROVINCE_ALIASES).alias("death_province"),
     )
-    cases = latest_versions(t.case_lines.select(*CASE_COLUMNS), "case_id").select(
+    cases = latest_versions(t.case_lines, "case_id", [CASE_DATE, "province"]).select(
         "case_id",
         strict_dmy_date(CASE_DATE).alias("case_date"),
         canonical_name("province", PROVINCE_ALIASES).alias("case_province"),
@@ -152,7 +161,7 @@ def case_death_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
 def unlinked_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Death records with no case number, or one that no case row carries."""
     t = Tables(spark, base_dir)
-    deaths = latest_versions(t.death_lines.select(*DEATH_COLUMNS), "death_id").select("death_id", "case_id")
+    deaths = latest_versions(t.death_lines, "death_id", ["case_id"]).select("death_id", "case_id")
     known = t.case_lines.select("case_id").filter(F.col("case_id").isNotNull()).distinct()
     unknown = deaths.filter(F.col("case_id").isNotNull()).join(known, on="case_id", how="left_anti")
     missing = deaths.filter(F.col("case_id").isNull())

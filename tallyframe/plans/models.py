@@ -42,7 +42,8 @@ HOLDOUT_MOD = 10
 
 
 def _age_cases(t: Tables) -> DataFrame:
-    latest = latest_versions(t.case_lines.select(*CASE_COLUMNS), "case_id")
+    used = ["province", "health_region", "sex", "locally_acquired", "travel_yn", "age"]
+    latest = latest_versions(t.case_lines, "case_id", used)
     return latest.select(
         "case_id",
         canonical_name("province", PROVINCE_ALIASES).alias("province"),
