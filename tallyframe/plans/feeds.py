@@ -38,10 +38,12 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_values(typed: DataFrame) -> DataFrame:
+def latest_values(typed: DataFrame, keep: tuple[str, ...] = ("province",)) -> DataFrame:
     """One row per region, metric and date: the latest load, then the larger
-    value, NULL losing. Rows without a date are left out."""
-    dated = typed.filter(F.col("date").isNotNull())
+    value, NULL losing. Rows without a date are left out. ``keep`` names the
+    other columns to carry; the winning row travels whole through the
+    shuffle, so callers drop what they do not use."""
+    dated = typed.filter(F.col("date").isNotNull()).select(*FEED_KEY, *keep, "value", "revised", "loaded_at")
     order = [F.col("loaded_at"), F.col("value").isNotNull(), F.col("value"), F.col("revised")]
     return latest_per_key(dated, FEED_KEY, order)
 
@@ -58,7 +60,7 @@ def increases(latest: DataFrame, metric: str) -> DataFrame:
 
 def metric_increases(tables: Tables, metric: str) -> DataFrame:
     """Daily increases of one metric per region from the raw feed."""
-    latest = latest_values(typed_feed(tables.cumulative_feed.filter(F.col("metric") == F.lit(metric))))
+    latest = latest_values(typed_feed(tables.cumulative_feed.filter(F.col("metric") == F.lit(metric))), keep=())
     return increases(latest, metric)
 
 
@@ -114,7 +116,7 @@ def feed_typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage per region and metric: dates, missing values, first and last date."""
-    latest = latest_values(typed_feed(Tables(spark, base_dir).cumulative_feed))
+    latest = latest_values(typed_feed(Tables(spark, base_dir).cumulative_feed), keep=())
     return latest.groupBy("health_region", "metric").agg(
         F.count(F.lit(1)).alias("n_dates"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("n_missing"),
@@ -127,7 +129,7 @@ def feed_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every date on which a region's running total fell below the previous
     date's value."""
-    latest = latest_values(typed_feed(Tables(spark, base_dir).cumulative_feed))
+    latest = latest_values(typed_feed(Tables(spark, base_dir).cumulative_feed), keep=())
     w = Window.partitionBy("health_region", "metric").orderBy("date")
     prev = latest.withColumn("previous_value", F.lag("value").over(w))
     drops = prev.filter(F.col("value") < F.col("previous_value"))

@@ -273,7 +273,9 @@ def testing_positivity_by_region(spark: SparkSession, base_dir: str) -> DataFram
         .groupBy("health_region", week_start("date").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("cases"))
     )
-    latest = feeds.latest_values(feeds.typed_feed(t.cumulative_feed.filter(F.col("metric") == F.lit("testing"))))
+    latest = feeds.latest_values(
+        feeds.typed_feed(t.cumulative_feed.filter(F.col("metric") == F.lit("testing"))), keep=()
+    )
     tests = (
         feeds.increases(latest, "testing")
         .groupBy("health_region", week_start("date").alias("week_start"))
