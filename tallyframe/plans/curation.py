@@ -68,8 +68,24 @@ def latest_versions(lines: DataFrame, key: str, columns: list[str] | None = None
     return latest_per_key(lines, [key], ["loaded_at"])
 
 
-def curated_table(spark: SparkSession, root: str, key: str, schema: T.StructType, n_buckets: int = 64) -> KeyedTable:
-    """The kept latest-version table of a line list, stored under ``root``."""
+MIN_BUCKETS = 64
+SPLITS_PER_BUCKET = 8
+
+
+def bucket_count(lines: DataFrame, splits_per_bucket: int = SPLITS_PER_BUCKET, minimum: int = MIN_BUCKETS) -> int:
+    """Buckets for a kept table built from ``lines``: about ``splits_per_bucket``
+    input splits (each at most ``spark.sql.files.maxPartitionBytes``) per
+    bucket, so a bucket stays one task's work however large the list grows.
+    Reading the split count plans the scan; no data is read."""
+    return max(minimum, -(-lines.rdd.getNumPartitions() // splits_per_bucket))
+
+
+def curated_table(
+    spark: SparkSession, root: str, key: str, schema: T.StructType, n_buckets: int = MIN_BUCKETS
+) -> KeyedTable:
+    """The kept latest-version table of a line list, stored under ``root``.
+    ``n_buckets`` is fixed when the table is first written: later merges must
+    use the same number."""
     return KeyedTable(spark, root, keys=[key], schema=schema, combine=_latest_loaded, n_buckets=n_buckets)
 
 
@@ -110,7 +126,8 @@ def case_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, lines: DataFrame, key: str, columns: list[str], purpose: str) -> DataFrame:
     lines = lines.select(*columns)
-    table = curated_table(spark, scratch_dir(spark, purpose), key, _schema(lines, columns))
+    n_buckets = bucket_count(lines)
+    table = curated_table(spark, scratch_dir(spark, purpose), key, _schema(lines, columns), n_buckets)
     refresh(table, lines)
     return table.read().select(*columns)
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.dates import days_between, strict_dmy_date, utc_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
-from tallyframe.plans.curation import CASE_COLUMNS, curated_table, merge_load
+from tallyframe.plans.curation import CASE_COLUMNS, MIN_BUCKETS, curated_table, merge_load
 from tallyframe.plans.line_lists import CASE_DATE, placed
 from tallyframe.session import scratch_dir
 from tallyframe.streaming.sinks import BATCH, keyed_sink, latest_batch, merge_batch, run_available, table_stream, with_batch
@@ -66,10 +66,12 @@ def stream_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintain_case_counts(spark, table_stream(spark, base_dir, "case_lines"), root)
 
 
-def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Merge each micro-batch of case rows into the curated table under ``root``."""
+def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str, n_buckets: int = MIN_BUCKETS) -> DataFrame:
+    """Merge each micro-batch of case rows into the curated table under ``root``.
+    ``n_buckets`` must stay the same across restarts of one table; size it
+    for the list's expected size (see ``bucket_count``)."""
     schema = T.StructType([lines.schema[c] for c in CASE_COLUMNS])
-    table = curated_table(spark, f"{root}/curated", "case_id", schema)
+    table = curated_table(spark, f"{root}/curated", "case_id", schema, n_buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
