@@ -47,10 +47,18 @@ def _shared(df: DataFrame, spark: SparkSession) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def series_order(df: DataFrame) -> list[str]:
+    """Sort keys of a published series: its entity (first column), the date,
+    and the age band when there is one (bands sort as text)."""
+    return [df.columns[0], "date"] + (["age"] if "age" in df.columns else [])
+
+
 def write_records(store: DatasetStore, name: str, df: DataFrame, run_id: str) -> int:
     """Write ``df`` as JSON records (dates as epoch ms, doubles to 10 places,
-    NULLs kept) and make it current; returns the records written."""
-    records = json_records(df).persist()
+    NULLs kept), sorted by entity, date and band across its part files, and
+    make it current; returns the records written. A series is bounded by
+    entities x days (x bands), so the sort at the sink is a small one."""
+    records = json_records(df.orderBy(*series_order(df))).persist()
     try:
         path = store.write(name, records, "json", run_id, **json_writer_options())
         n = records.count()

@@ -41,3 +41,16 @@ def test_sheets_without_header_fail_alone(spark, sf0001):
     assert "Codebook" not in rows and "Contributors" not in rows
     assert rows["Notes"] == (False, None)
     assert rows["Cases"][0] is True
+
+
+def test_published_records_are_sorted_across_part_files(spark, sf0001):
+    rows = {r["dataset"]: r["n_rows"] for r in publish.publish_provinces(spark, sf0001).collect()}
+    store = publish._store(spark)
+    for name in ("province_cases_by_age", "recovered_series"):
+        path, _ = store.current_path(name)
+        parts = sorted(Path(path.removeprefix("file:")).glob("part-*"))
+        records = [json.loads(line) for f in parts for line in f.read_text().splitlines()]
+        assert len(records) == rows[name]
+        # Entity (the first field), date, then the band when there is one.
+        keys = [(next(iter(r.values())), r["date"], r.get("age", "")) for r in records]
+        assert keys == sorted(keys)
