@@ -113,8 +113,11 @@ class KeyedTable:
     ``combine(rows, keys)`` turns the union of the kept rows of the touched
     buckets and a new batch into the new kept rows, grouping by ``keys`` (for
     example, the latest version per key, or summed counts per key). The union
-    is hash-partitioned by bucket first, so each task writes exactly one bucket
-    and the grouping needs no further shuffle. Only touched buckets are
+    is hash-partitioned on the bucket keys into ``n_buckets`` partitions, and
+    the bucket number is the same hash (``pmod(hash(keys), n_buckets)``, the
+    Murmur3 hash Spark's hash partitioning and bucketed tables use), so task
+    ``b`` holds exactly bucket ``b``: each task writes one bucket and the
+    grouping needs no further shuffle. Only touched buckets are
     rewritten: a small load into a large table costs in proportion to the
     load. Size ``n_buckets`` so one bucket fits one task. One writer at a time.
     """
@@ -140,7 +143,7 @@ class KeyedTable:
 
     def bucket(self) -> Column:
         """The bucket of a row, from its bucket keys."""
-        return F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.n_buckets)).cast("int")
+        return F.pmod(F.hash(*self.bucket_keys), F.lit(self.n_buckets)).cast("int")
 
     def log(self) -> DataFrame | None:
         return _read_log(self.spark, self.log_path, LOG_SCHEMA)
@@ -196,7 +199,7 @@ class KeyedTable:
         if not touched:
             return version - 1
         rows = batch if replace else self.read(touched).unionByName(batch)
-        rows = rows.withColumn("_bucket", self.bucket()).repartition(self.n_buckets, "_bucket")
+        rows = rows.withColumn("_bucket", self.bucket()).repartition(self.n_buckets, *self.bucket_keys)
         merged = self.combine(rows, ["_bucket", *self.keys])
         vpath = f"{self.root}/v={version:09d}"
         merged.select(*self.schema.fieldNames(), "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(vpath)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,16 @@ def test_upsert_is_order_free_and_idempotent(spark, odd):
     assert table.read().groupBy("case_id").count().filter("count > 1").count() == 0
 
 
+def test_each_bucket_is_written_by_one_task(spark, odd):
+    lines = spark.read.parquet(f"{odd}/case_lines.parquet").select(*curation.CASE_COLUMNS)
+    root = _folder()
+    table = curation.curated_table(spark, root, "case_id", lines.schema, n_buckets=8)
+    curation.merge_load(table, lines)
+    folders = sorted(Path(root).glob("v=*/_bucket=*"))
+    assert len(folders) == 8
+    assert all(len(list(f.glob("part-*.parquet"))) == 1 for f in folders)
+
+
 def test_refresh_resumes_after_the_last_committed_load(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/case_lines.parquet").select(*curation.CASE_COLUMNS)
     root = _folder()
