@@ -58,9 +58,12 @@ def write_records(store: DatasetStore, name: str, df: DataFrame, run_id: str) ->
     NULLs kept), sorted by entity, date and band across its part files, and
     make it current; returns the records written. A series is bounded by
     entities x days (x bands), so the sort at the sink is a small one."""
-    records = json_records(df.orderBy(*series_order(df))).persist()
+    # Cached before the sort: the range sort samples its input in one job and
+    # shuffles it in the next, and both then read the cache instead of
+    # recomputing the series; the count reads it too.
+    records = json_records(df).persist()
     try:
-        path = store.write(name, records, "json", run_id, **json_writer_options())
+        path = store.write(name, records.orderBy(*series_order(df)), "json", run_id, **json_writer_options())
         n = records.count()
         store.commit(name, run_id, path, "json", n)
         return n
