@@ -104,7 +104,8 @@ def merge_load(table: KeyedTable, load: DataFrame) -> int:
     previous = table.watermark()
     if previous is not None and watermark < previous:
         watermark = previous
-    return table.merge(latest_per_key(load, table.keys, ["loaded_at"]), watermark, buckets=[r["b"] for r in stats])
+    latest = latest_per_key(load, table.keys, ["loaded_at"])
+    return table.merge(latest, watermark, buckets=[r["b"] for r in stats], unique=True)
 
 
 def refresh(table: KeyedTable, lines: DataFrame) -> int:

@@ -185,11 +185,14 @@ class KeyedTable:
         watermark: datetime.datetime | None = None,
         replace: bool = False,
         buckets: Sequence[int] | None = None,
+        unique: bool = False,
     ) -> int:
         """Merge ``batch`` (rows in this table's schema) and return the new
         version. With ``replace``, the batch's buckets are rewritten from the
         batch alone. ``buckets`` names the touched buckets when the caller
-        already knows them; else one small aggregate finds them."""
+        already knows them; else one small aggregate finds them. ``unique``
+        says the batch already holds one row per key, so when there are no
+        kept rows to combine with it is written as it is."""
         log = self.log()
         version = 1 if log is None else (log.agg(F.max("version")).first()[0] or 0) + 1
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -198,9 +201,10 @@ class KeyedTable:
         touched = sorted(buckets)
         if not touched:
             return version - 1
-        rows = batch if replace else self.read(touched).unionByName(batch)
+        alone = replace or log is None
+        rows = batch if alone else self.read(touched).unionByName(batch)
         rows = rows.withColumn("_bucket", self.bucket()).repartition(self.n_buckets, *self.bucket_keys)
-        merged = self.combine(rows, ["_bucket", *self.keys])
+        merged = rows if (alone and unique) else self.combine(rows, ["_bucket", *self.keys])
         vpath = f"{self.root}/v={version:09d}"
         merged.select(*self.schema.fieldNames(), "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(vpath)
         committed = _now()
