@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +28,9 @@ MARKER = "▁"
 #: A run of white-space markers and the word behind it.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 #: Distinct words a task keeps before it starts a new table, which bounds its memory.
-TABLE_WORDS = 200_000
-#: Longer words are rarely met twice.
-TABLE_CHARS = 40
+TABLE_WORDS = 600_000
+#: Characters whose words are looked up together.
+SLICE_CHARS = 1_000_000
 
 
 def default_model() -> str:
@@ -51,24 +52,34 @@ class WordTable:
         self.end = np.array([self.processor.eos_id()], "<u4").tobytes()
         self.ids: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        # The model puts one marker before a text; the space added here stands for it.
-        words = MARKED_WORD.findall(" " + text)
-        new = list(set(words).difference(self.ids))
-        if new:
-            if len(self.ids) > TABLE_WORDS:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text. New words of many texts are segmented in one call."""
+        for some in _slices(texts):
+            # The model puts one marker before a text; the space added here stands for it.
+            words = [MARKED_WORD.findall(" " + text) for text in some]
+            distinct = set(chain.from_iterable(words))
+            if len(self.ids) + len(distinct) > TABLE_WORDS:
                 self.ids = {}
-                new = list(set(words))
+            new = [word for word in distinct if word not in self.ids]
             segmented = self.processor.encode([word[1:] for word in new], num_threads=1)
             self.ids.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in segmented)))
-        packed = b"".join([self.begin, *map(self.ids.__getitem__, words), self.end])
-        for word in new:
-            if len(word) > TABLE_CHARS:
-                del self.ids[word]
-        return packed
+            for own in words:
+                yield b"".join([self.begin, *map(self.ids.__getitem__, own), self.end])
 
-    def decode(self, packed: bytes) -> str:
-        return self.processor.decode(np.frombuffer(packed, "<u4").tolist())
+    def decode(self, packed: Iterable[bytes]) -> Iterator[str]:
+        return (self.processor.decode(np.frombuffer(ids, "<u4").tolist()) for ids in packed)
+
+
+def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Runs of texts of about ``SLICE_CHARS`` characters."""
+    some, chars = [], 0
+    for text in texts:
+        some.append(text)
+        chars += len(text)
+        if chars >= SLICE_CHARS:
+            yield some
+            some, chars = [], 0
+    yield some
 
 
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, method: str, model_path: str | None) -> DataFrame:
@@ -79,7 +90,7 @@ def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, method
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = getattr(WordTable(model.value), method)
         for batch in batches:
-            done = pa.array((apply(value.as_py()) for value in batch.column(source)), arrow)
+            done = pa.array(apply(value.as_py() for value in batch.column(source)), arrow)
             yield pa.RecordBatch.from_arrays([*batch.columns, done], [*batch.schema.names, name])
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
