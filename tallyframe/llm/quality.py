@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.llm import samples, tables
 
@@ -104,18 +105,31 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: Column, size: int = SAMPLE
     return Model.fit(*own, prior=min(prior, 0.99))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``score``, the chance that a whole text is good, for each row. A null
-    text counts as empty, and an empty one is scored by its features like any other."""
+def _scored(docs: DataFrame, text: Column, model: Model) -> DataFrame:
+    """``docs`` with the ``score`` of ``text`` behind its own columns."""
     shared = docs.sparkSession.sparkContext.broadcast((model.mean, model.spread, model.parameters))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
         for batch in batches:
-            found = np.array([features(text.as_py()) for text in batch["text"]]).reshape(-1, FEATURES)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(own.score(found))], ["doc_id", "score"])
+            found = np.array([features(value.as_py() or "") for value in batch.column(batch.num_columns - 1)])
+            scores = pa.array(own.score(found.reshape(-1, FEATURES)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"))
+    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(run, schema)
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id`` and ``score``, the chance that a whole text is good, for each row. A null
+    text counts as empty, and an empty one is scored by its features like any other."""
+    return _scored(docs.select("doc_id"), docs.text, model).select("row.doc_id", "score")
+
 
-    return tables.texts(docs).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+def accepted(docs: DataFrame, model: Model, least: float = ACCEPTED) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more."""
+    return _scored(docs, docs.text, model).filter(F.col("score") >= least).select("row.*")
 
 
 def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
