@@ -24,7 +24,7 @@ def strict_dmy_date(c: Column | str) -> Column:
     """Parse ``dd-MM-yyyy`` exactly: two digits, hyphen, two digits, hyphen,
     four digits and nothing else, naming a real calendar date; else NULL."""
     c = _col(c)
-    shaped = (F.length(c) == 10) & c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
+    shaped = (F.length(c) == 10) & c.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
     return F.when(shaped, F.try_to_date(c, "dd-MM-yyyy"))
 
 
@@ -37,18 +37,22 @@ def mdy_date(c: Column | str) -> Column:
 
 
 def day_column_date(name: str) -> str | None:
-    """The ISO date named by a wide-table day column ``d_yyyy_MM_dd``, or None.
+    """The ISO date named by a wide-table day column, ``d_yyyy_MM_dd`` or ``M/d/yy``, or None.
 
     This works on column names (schema metadata) on the driver, never on data.
     """
     import datetime
     import re
 
-    m = re.fullmatch(r"d_([0-9]{4})_([0-9]{2})_([0-9]{2})", name)
-    if not m:
+    if m := re.fullmatch(r"d_([0-9]{4})_([0-9]{2})_([0-9]{2})", name):
+        year, month, day = map(int, m.groups())
+    elif m := re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", name):
+        month, day, year = map(int, m.groups())
+        year += 1900 if year >= 69 else 2000
+    else:
         return None
     try:
-        return datetime.date(int(m[1]), int(m[2]), int(m[3])).isoformat()
+        return datetime.date(year, month, day).isoformat()
     except ValueError:
         return None
 

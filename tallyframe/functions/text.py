@@ -28,7 +28,7 @@ def strip_footnotes(c: Column | str) -> Column:
 def parse_integer(c: Column | str) -> Column:
     """Optional sign and ASCII digits as bigint; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def parse_grouped_number(c: Column | str) -> Column:

@@ -16,8 +16,12 @@ from tallyframe.functions.dates import day_column_date
 
 
 def day_columns(df: DataFrame) -> list[str]:
-    """Names of the columns that name a real day as ``d_yyyy_MM_dd``, in header order."""
-    return [c for c in df.columns if day_column_date(c) is not None]
+    """Names of the columns that name a real day, as ``d_yyyy_MM_dd`` or ``M/d/yy``, in
+    header order. Raises ``ValueError`` where there is none, as a feed's layout changed."""
+    found = [c for c in df.columns if day_column_date(c) is not None]
+    if not found:
+        raise ValueError(f"no column names a day: {df.columns[:8]}")
+    return found
 
 
 def _quoted(name: str) -> str:

@@ -2,17 +2,15 @@
 
 A line-list row is a version of a case (or death): a case number can arrive
 again as an exact copy or as a revision with a later ``loaded_at``. The
-curated list keeps one row per number, its latest version, in a bucketed
-table that each load merges into (``KeyedTable``). A merge only rewrites the
-buckets its load touches, and commits with the load's greatest ``loaded_at``
-as a watermark, so a stopped refresh resumes after the last committed load.
+curated list keeps one row per number, its latest version, in a table that
+each load merges into (``KeyedTable``) and that stays from run to run.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +21,9 @@ from tallyframe.operators.population import join_population, with_rates
 from tallyframe.operators.series import days_since_first, running_total
 from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, PROVINCE_SERIES_COLUMNS, placed, province_series
 from tallyframe.plans.population import build_province_population
-from tallyframe.session import scratch_dir
+from tallyframe.session import kept_dir, new_run_id
 from tallyframe.sources.store import KeyedTable
-from tallyframe.sources.tables import Tables
+from tallyframe.sources.tables import Tables, table_path
 
 CASE_COLUMNS = [
     "case_id",
@@ -68,52 +66,26 @@ def latest_versions(lines: DataFrame, key: str, columns: list[str] | None = None
     return latest_per_key(lines, [key], ["loaded_at"])
 
 
-MIN_BUCKETS = 64
-SPLITS_PER_BUCKET = 8
-
-
-def bucket_count(lines: DataFrame, splits_per_bucket: int = SPLITS_PER_BUCKET, minimum: int = MIN_BUCKETS) -> int:
-    """Buckets for a kept table built from ``lines``: about ``splits_per_bucket``
-    input splits (each at most ``spark.sql.files.maxPartitionBytes``) per
-    bucket, so a bucket stays one task's work however large the list grows.
-    Reading the split count plans the scan; no data is read."""
-    return max(minimum, -(-lines.rdd.getNumPartitions() // splits_per_bucket))
-
-
-def curated_table(
-    spark: SparkSession, root: str, key: str, schema: T.StructType, n_buckets: int = MIN_BUCKETS
-) -> KeyedTable:
-    """The kept latest-version table of a line list, stored under ``root``.
-    ``n_buckets`` is fixed when the table is first written: later merges must
-    use the same number."""
-    return KeyedTable(spark, root, keys=[key], schema=schema, combine=_latest_loaded, n_buckets=n_buckets)
+def curated_table(spark: SparkSession, root: str, key: str, schema: T.StructType) -> KeyedTable:
+    """The kept latest-version table of a line list, stored under ``root``."""
+    return KeyedTable(spark, root, keys=[key], schema=schema, combine=_latest_loaded)
 
 
 def _latest_loaded(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(rows, keys, ["loaded_at"])
 
 
-def merge_load(table: KeyedTable, load: DataFrame) -> int:
-    """Merge one load: a row replaces the kept row of its key only when its
-    ``loaded_at`` is later. Repeating a load changes nothing."""
-    # Touched buckets and the load's watermark come from one small aggregate.
-    stats = load.groupBy(table.bucket().alias("b")).agg(F.max("loaded_at").alias("w")).collect()
-    if not stats:
-        return 0
-    watermark = max(r["w"] for r in stats)
-    previous = table.watermark()
-    if previous is not None and watermark < previous:
-        watermark = previous
-    latest = latest_per_key(load, table.keys, ["loaded_at"])
-    return table.merge(latest, watermark, buckets=[r["b"] for r in stats], unique=True)
-
-
-def refresh(table: KeyedTable, lines: DataFrame) -> int:
-    """Merge the rows loaded after the table's last committed watermark (all
-    rows on the first run); a rerun after a stop picks up where it left off."""
-    mark = table.watermark()
-    new = lines if mark is None else lines.filter(F.col("loaded_at") > F.lit(mark))
-    return merge_load(table, new)
+def refresh(table: KeyedTable, path: str) -> int:
+    """Merge the files of the line list at ``path`` that the table hasn't merged yet, and
+    return their number. A file is known by its name, size and time, so loads may arrive
+    in any order, and a run after a stop takes up what is missing."""
+    lines = table.spark.read.parquet(path)
+    identity = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    files = {r[0] for r in lines.select(identity).distinct().collect()}
+    new = sorted(files - table.loads())
+    if new:
+        table.merge(lines if len(new) == len(files) else lines.filter(identity.isin(new)), new)
+    return len(new)
 
 
 def _schema(lines: DataFrame, columns: list[str]) -> T.StructType:
@@ -125,23 +97,23 @@ def case_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_rows(Tables(spark, base_dir).case_lines.select(*CASE_COLUMNS))
 
 
-def _upsert(spark: SparkSession, lines: DataFrame, key: str, columns: list[str], purpose: str) -> DataFrame:
-    lines = lines.select(*columns)
-    n_buckets = bucket_count(lines)
-    table = curated_table(spark, scratch_dir(spark, purpose), key, _schema(lines, columns), n_buckets)
-    refresh(table, lines)
-    return table.read().select(*columns)
+def _upsert(spark: SparkSession, base_dir: str, lines: str, key: str, columns: list[str]) -> DataFrame:
+    path = table_path(base_dir, lines)
+    schema = _schema(spark.read.parquet(path), columns)
+    table = curated_table(spark, kept_dir(spark, f"curated_{lines}", path), key, schema)
+    refresh(table, path)
+    return table.read()
 
 
 def case_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated case list: the latest version of every case, merged into a
     kept table keyed by case number."""
-    return _upsert(spark, Tables(spark, base_dir).case_lines, "case_id", CASE_COLUMNS, "case_line_upsert")
+    return _upsert(spark, base_dir, "case_lines", "case_id", CASE_COLUMNS)
 
 
 def death_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated death list: the latest version of every death record."""
-    return _upsert(spark, Tables(spark, base_dir).death_lines, "death_id", DEATH_COLUMNS, "death_line_upsert")
+    return _upsert(spark, base_dir, "death_lines", "death_id", DEATH_COLUMNS)
 
 
 def curated_province_cases_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,6 +165,7 @@ COUNT_SCHEMA = T.StructType(
         T.StructField("province", T.StringType()),
         T.StructField("date", T.DateType()),
         T.StructField("count", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 SERIES_SCHEMA = T.StructType(
@@ -205,65 +178,56 @@ SERIES_SCHEMA = T.StructType(
         T.StructField("cumsum", T.LongType()),
         T.StructField("count_per_MM", T.DoubleType()),
         T.StructField("cumsum_per_MM", T.DoubleType()),
+        T.StructField("version", T.LongType()),
     ]
 )
 
 
 def _sum_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
+    return rows.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"), F.max("loaded_at").alias("loaded_at"))
 
 
-def _as_is(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows
+def _latest_series(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each province's latest version (entities x days, so a small table)."""
+    latest = F.max("version").over(Window.partitionBy(*keys))
+    return rows.withColumn("_latest", latest).filter("version = _latest").drop("_latest")
 
 
 class IncrementalProvinceSeries:
     """The province case series kept current load by load.
 
-    Daily counts per province and date live in a table bucketed by province;
-    a load adds its counts to the buckets it touches. The series of a
-    province depends on all its days (running totals, first date), so every
-    province in a touched bucket is recomputed from its kept counts and its
-    bucket of the series table replaced. Both tables commit with the load's
-    watermark; on restart, buckets whose counts are newer than the series are
-    recomputed before the next load, so nothing is lost or counted twice.
+    A load adds its daily counts to a kept table. The series of a province depends on
+    all its days (running totals, first date), so the provinces that the load touches,
+    and no others, get a new version in the kept series. Both tables log the load; one
+    that only reached the counts before a stop is made up for before anything else.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pops: DataFrame, n_buckets: int = 32):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, pops: DataFrame):
         self.pops = pops
-        keys = ["province", "date"]
-        self.counts = KeyedTable(spark, f"{root}/counts", keys, COUNT_SCHEMA, _sum_counts, n_buckets, ["province"])
-        self.series = KeyedTable(spark, f"{root}/series", keys, SERIES_SCHEMA, _as_is, n_buckets, ["province"])
+        self.counts = KeyedTable(spark, f"{root}/counts", ["province", "date"], COUNT_SCHEMA, _sum_counts)
+        self.series = KeyedTable(spark, f"{root}/series", ["province"], SERIES_SCHEMA, _latest_series)
 
     def watermark(self) -> datetime.datetime | None:
-        return self.counts.watermark()
-
-    def _rebuild(self, buckets: list[int], watermark: datetime.datetime | None) -> None:
-        counts = self.counts.read(buckets)
-        s = days_since_first(running_total(counts, "province"), "province")
-        s = with_rates(join_population(s, self.pops, "province")).withColumn(
-            "date_str", F.date_format("date", "yyyy-MM-dd")
-        )
-        self.series.merge(s.select(*PROVINCE_SERIES_COLUMNS), watermark, replace=True, buckets=buckets)
+        """The greatest ``loaded_at`` of all rows counted so far."""
+        return self.counts.read().agg(F.max("loaded_at")).first()[0]
 
     def catch_up(self) -> None:
-        """Recompute series buckets whose counts were committed after the series."""
-        stale = self.counts.buckets_after(self.series.watermark())
-        if stale:
-            self._rebuild(stale, self.counts.watermark())
-
-    def apply(self, load: DataFrame) -> None:
-        """Add one load of line-list rows (rows loaded after the watermark only)."""
-        self.catch_up()
-        mark = self.counts.watermark()
-        rows = load if mark is None else load.filter(F.col("loaded_at") > F.lit(mark))
-        placed_rows = placed(rows, CASE_DATE, keep=("loaded_at",))
-        stats = placed_rows.agg(F.max("loaded_at")).first()[0]
-        if stats is None:
-            return
-        deltas = placed_rows.groupBy("province", "date").agg(F.count(F.lit(1)).alias("count"))
-        self.counts.merge(deltas, stats)
+        """Give the provinces of loads that the series lacks a new version."""
+        done = self.series.loads()
+        for commit in self.counts.commits():
+            if commit.compacted or done.issuperset(commit.loads):
+                continue
+            touched = self.counts.read_commit(commit).select("province").distinct()
+            counts = self.counts.read().drop("loaded_at").join(touched, "province", "left_semi")
+            s = days_since_first(running_total(counts, "province"), "province")
+            s = with_rates(join_population(s, self.pops, "province")).withColumn("date_str", F.date_format("date", "yyyy-MM-dd"))
+            self.series.merge(s.withColumn("version", F.lit(commit.version)), commit.loads)
+
+    def apply(self, load: DataFrame, name: str) -> None:
+        """Add one load of line-list rows, known as ``name``. One that was added before
+        changes nothing."""
+        rows = placed(load, CASE_DATE, keep=("loaded_at",)).withColumn("count", F.lit(1))
+        self.counts.merge(rows, [name])
         self.catch_up()
 
     def read(self) -> DataFrame:
@@ -282,20 +246,19 @@ def load_boundaries(lines: DataFrame, n_loads: int) -> list[datetime.datetime]:
 
 
 def incremental_series_refresh(spark: SparkSession, base_dir: str, n_loads: int = 4) -> DataFrame:
-    """Replay the case line list as loads in ``loaded_at`` order through the
-    incremental province series and return the kept series, which equals a
-    full rebuild."""
+    """Take the case line list's rows loaded since the last run through the kept series,
+    as loads in the order of ``loaded_at``, and return the series, which equals a full
+    rebuild."""
     t = Tables(spark, base_dir)
-    pops = build_province_population(t.population_pages)
-    state = IncrementalProvinceSeries(spark, scratch_dir(spark, "incremental_series_refresh"), pops)
-    lines = t.case_lines
-    lower = None
-    for cut in load_boundaries(lines, n_loads) + [None]:
-        load = lines
-        if lower is not None:
-            load = load.filter(F.col("loaded_at") > F.lit(lower))
+    root = kept_dir(spark, "province_series", table_path(base_dir, "case_lines"))
+    state = IncrementalProvinceSeries(spark, root, build_province_population(t.population_pages))
+    state.catch_up()
+    lower = state.watermark()
+    lines = t.case_lines if lower is None else t.case_lines.filter(F.col("loaded_at") > F.lit(lower))
+    for cut in [] if lines.isEmpty() else load_boundaries(lines, n_loads) + [None]:
+        load = lines if lower is None else lines.filter(F.col("loaded_at") > F.lit(lower))
         if cut is not None:
             load = load.filter(F.col("loaded_at") <= F.lit(cut))
-        state.apply(load)
+        state.apply(load, f"{lower} to {cut or new_run_id()}")
         lower = cut
     return state.read()

@@ -37,7 +37,6 @@ AGE_FEATURE_LEVELS: list[list[str]] = [
     ["province", "sex"],
     ["province"],
 ]
-MIN_SUPPORT = 30
 HOLDOUT_MOD = 10
 
 
@@ -74,13 +73,13 @@ class AgeBandModel:
         self.fallback = fallback
         self.levels = levels
 
-    def predict(self, cases: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    def predict(self, cases: DataFrame) -> DataFrame:
         out = cases
         preds = []
         for i, (keys, table) in enumerate(self.tables):
             if keys not in self.levels:
                 continue
-            t = table.filter(F.col("support") >= min_support).select(*keys, F.col("pred").alias(f"_p{i}"))
+            t = table.select(*keys, F.col("pred").alias(f"_p{i}"))
             out = out.join(t, on=keys, how="left")
             preds.append(F.col(f"_p{i}"))
         return out.withColumn("predicted_band", F.coalesce(*preds, F.lit(self.fallback)))
@@ -119,27 +118,37 @@ def train_age_model(cases: DataFrame) -> tuple[AgeBandModel, dict]:
     baseline = AgeBandModel(model.tables, model.fallback, [["province"]])
     metrics = {
         "held_out_accuracy": _accuracy(model.predict(held_out)),
-        "baseline_accuracy": _accuracy(baseline.predict(held_out, min_support=1)),
+        "baseline_accuracy": _accuracy(baseline.predict(held_out)),
         "levels": len(best_levels),
     }
     return model, metrics
 
 
 def save_age_model(spark: SparkSession, model: AgeBandModel, metrics: dict, folder: str) -> None:
-    """Write the chosen frequency tables and the accuracies under ``folder``."""
+    """Write the chosen frequency tables, the fallback band and the accuracies under ``folder``."""
     for i, (keys, table) in enumerate(model.tables):
         if keys in model.levels:
             table.write.mode("errorifexists").parquet(f"{folder}/level={i}")
-    rows = [(k, float(v)) for k, v in metrics.items()] + [("fallback_" + model.fallback, 0.0)]
+    used = [i for i, (keys, _) in enumerate(model.tables) if keys in model.levels]
+    spark.createDataFrame([(model.fallback, used)], "fallback string, levels array<int>").write.parquet(f"{folder}/model")
+    rows = [(k, float(v)) for k, v in metrics.items()]
     spark.createDataFrame(rows, "metric string, value double").coalesce(1).write.mode("errorifexists").parquet(f"{folder}/metrics")
 
 
+def load_age_model(spark: SparkSession, folder: str) -> AgeBandModel:
+    """The model that :func:`save_age_model` wrote under ``folder``."""
+    saved = spark.read.parquet(f"{folder}/model").first()
+    tables = [(AGE_FEATURE_LEVELS[i], spark.read.parquet(f"{folder}/level={i}")) for i in sorted(saved.levels)]
+    return AgeBandModel(tables, saved.fallback, [keys for keys, _ in tables])
+
+
 def missing_age_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict an age band for every case whose band is unknown; the model and
     its held-out and baseline accuracy are saved in the shared folder."""
     cases = _age_cases(Tables(spark, base_dir)).persist()
     model, metrics = train_age_model(cases)
     save_age_model(spark, model, metrics, scratch_dir(spark, "missing_age_model"))
+    cases.unpersist()
     unknown = cases.filter(F.col("band") == F.lit(NOT_AVAILABLE))
     return model.predict(unknown).select("case_id", "predicted_band")
 
@@ -313,14 +322,15 @@ def rt_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- clustering
 
-CURVE_POINTS = list(range(0, 361, 15))
+#: Days between the points at which curves are compared.
+CURVE_STEP = 15
 
 
-def _curve_features(series: DataFrame, entity: str) -> DataFrame:
-    """Share of the final cumulative total reached by each day since the first
-    report (``CURVE_POINTS``), one row per entity with a feature array."""
+def _curve_features(series: DataFrame, entity: str, days: list[int]) -> DataFrame:
+    """Share of the final cumulative total reached by each of ``days`` since the first
+    report, one row per entity with a feature array."""
     final = series.groupBy(entity).agg(F.max_by("cumsum", "date").alias("_final"))
-    points = F.array(*[F.lit(p) for p in CURVE_POINTS])
+    points = F.array(*[F.lit(p) for p in days])
     marks = series.join(final, entity).withColumn("_p", F.explode(points)).filter(F.col("num_days") <= F.col("_p"))
     reached = marks.groupBy(entity, "_p", "_final").agg(F.max("cumsum").alias("_c"))
     shares = reached.withColumn("share", F.try_divide(F.col("_c").cast("double"), F.col("_final").cast("double")))
@@ -335,15 +345,19 @@ def curve_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 7
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    provinces = _curve_features(line_lists.province_cases_series(spark, base_dir), "province").withColumn(
+    by_province = line_lists.province_cases_series(spark, base_dir).persist()
+    by_country = world.world_cases_series(spark, base_dir).persist()
+    longest = by_province.select("num_days").union(by_country.select("num_days")).agg(F.max("num_days")).first()[0] or 0
+    days = list(range(0, longest + CURVE_STEP, CURVE_STEP))
+    provinces = _curve_features(by_province, "province", days).withColumn(
         "entity_type", F.lit("province")
     )
-    countries = _curve_features(world.world_cases_series(spark, base_dir), "country").withColumn(
+    countries = _curve_features(by_country, "country", days).withColumn(
         "entity_type", F.lit("country")
     )
     feats = provinces.unionByName(countries)
     # Curves shorter than the last point hold their final share (1.0) there.
-    n = len(CURVE_POINTS)
+    n = len(days)
     padded = F.transform(
         F.sequence(F.lit(0), F.lit(n - 1)),
         lambda i: F.coalesce(F.try_element_at("features", i + 1), F.lit(1.0)),
@@ -351,8 +365,9 @@ def curve_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 7
     data = feats.withColumn("features", array_to_vector(padded)).persist()
     n_entities = data.count()
     model = KMeans(k=max(1, min(k, n_entities)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    out = model.transform(data).select("entity_type", "entity", F.col("cluster").cast("int").alias("cluster"))
-    return out
+    for table in (data, by_province, by_country):
+        table.unpersist()
+    return model.transform(data).select("entity_type", "entity", F.col("cluster").cast("int").alias("cluster"))
 
 
 # ------------------------------------------------------------------ nowcast

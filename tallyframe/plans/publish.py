@@ -13,19 +13,23 @@ small daily table that serves the dataset and the unmatched-entity report.
 from __future__ import annotations
 
 import datetime
+import threading
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
 from tallyframe.plans import feeds, line_lists, sheets, world
-from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, placed
+from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, SeriesResult, placed
 from tallyframe.plans.population import build_country_population, build_province_population, region_population
 from tallyframe.session import new_run_id, output_dir, scratch_dir, shared_dir
 from tallyframe.sources.files import CSV_OPTIONS, json_record_schema, json_records, json_writer_options
-from tallyframe.sources.store import DatasetStore
+from tallyframe.sources.store import DatasetStore, Outcome, attempt, record_outcomes
 from tallyframe.sources.tables import Tables
 
 WORLD_DATASETS = ["world_cases_series", "world_deaths_series", "world_recovered_series"]
@@ -37,6 +41,8 @@ PROVINCE_DATASETS = [
     "recovered_series",
 ]
 ALL_DATASETS = WORLD_DATASETS + PROVINCE_DATASETS[2:] + PROVINCE_DATASETS[:2]
+#: Datasets written at a time; their small jobs leave most of a cluster idle one by one.
+SIDE_BY_SIDE = 4
 RESULT_SCHEMA = "dataset string, n_rows bigint"
 STEP_SCHEMA = "step string, item string, ok boolean, n_rows bigint"
 
@@ -53,10 +59,10 @@ def series_order(df: DataFrame) -> list[str]:
     return [df.columns[0], "date"] + (["age"] if "age" in df.columns else [])
 
 
-def write_records(store: DatasetStore, name: str, df: DataFrame, run_id: str) -> int:
+def write_records(store: DatasetStore, name: str, df: DataFrame, run_id: str) -> tuple:
     """Write ``df`` as JSON records (dates as epoch ms, doubles to 10 places,
-    NULLs kept), sorted by entity, date and band across its part files, and
-    make it current; returns the records written. A series is bounded by
+    NULLs kept), sorted by entity, date and band across its part files;
+    returns its manifest entry. A series is bounded by
     entities x days (x bands), so the sort at the sink is a small one."""
     # Cached before the sort: the range sort samples its input in one job and
     # shuffles it in the next, and both then read the cache instead of
@@ -64,44 +70,37 @@ def write_records(store: DatasetStore, name: str, df: DataFrame, run_id: str) ->
     records = json_records(df).persist()
     try:
         path = store.write(name, records.orderBy(*series_order(df)), "json", run_id, **json_writer_options())
-        n = records.count()
-        store.commit(name, run_id, path, "json", n)
-        return n
+        return name, run_id, path, "json", records.count()
     finally:
         records.unpersist()
 
 
-def _publish(spark: SparkSession, store: DatasetStore, run_id: str, datasets: dict) -> list[tuple[str, bool, int | None]]:
-    results = []
-    for name, build in datasets.items():
-        try:
-            results.append((name, True, write_records(store, name, build(), run_id)))
-        except Exception:
-            results.append((name, False, None))
-    return results
-
-
-def _report_unmatched(store: DatasetStore, run_id: str, unmatched: dict) -> None:
-    """Write the entities without population, per dataset, as their own dataset."""
-    parts = [df.select(F.lit(name).alias("dataset"), F.col(df.columns[0]).alias("entity")) for name, df in unmatched.items()]
-    if not parts:
-        return
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    path = store.write("unmatched_entities", out, "parquet", run_id)
-    store.commit("unmatched_entities", run_id, path, "parquet", None)
-
-
-def world_datasets(spark: SparkSession, t: Tables) -> tuple[dict, dict, list[DataFrame]]:
-    countries = build_country_population(spark, t.population_pages)
+class Once:
+    """A table that several datasets share: made for the first that asks, kept until released."""
+
+    def __init__(self, make: Callable[[], DataFrame]):
+        self._make, self._lock, self._made = make, threading.Lock(), None
+
+    def __call__(self) -> DataFrame:
+        with self._lock:
+            if self._made is None:
+                self._made = self._make()
+            return self._made
+
+    def release(self) -> None:
+        if self._made is not None:
+            self._made.unpersist()
+
+
+def world_datasets(spark: SparkSession, t: Tables) -> tuple[dict[str, Callable[[], SeriesResult]], list[Once]]:
+    """How to build each world series, and the tables kept meanwhile."""
+    countries = Once(lambda: build_country_population(spark, t.population_pages))
     # The daily changes (countries x days) are kept for the run: the dataset
     # and the unmatched-entity report both start from them, so each wide feed
     # is read and reshaped once.
-    changes = {world.SERIES_OF_FEED[feed]: world.daily_changes(t.read(table)).persist() for feed, table in world.FEEDS.items()}
-    built = {k: world.series_from_changes(c, countries) for k, c in changes.items()}
-    datasets = {k: (lambda r=r: r.series) for k, r in built.items()}
-    return datasets, {k: r.unmatched for k, r in built.items()}, list(changes.values())
+    changes = {feed: Once(lambda table=table: world.daily_changes(t.read(table)).persist()) for feed, table in world.FEEDS.items()}
+    build = {world.SERIES_OF_FEED[feed]: lambda own=own: world.series_from_changes(own(), countries()) for feed, own in changes.items()}
+    return build, list(changes.values())
 
 
 def _line_list_counts(lines: DataFrame, date_col: str) -> DataFrame:
@@ -109,68 +108,74 @@ def _line_list_counts(lines: DataFrame, date_col: str) -> DataFrame:
     return line_lists.banded_counts(placed(lines, date_col, aliases=None, keep=("age",))).persist()
 
 
-def province_datasets(spark: SparkSession, t: Tables) -> tuple[dict, dict, list[DataFrame]]:
-    provinces = _shared(build_province_population(t.population_pages), spark)
-    regions = _shared(region_population(t.health_regions), spark)
-    case_counts = _line_list_counts(t.case_lines, CASE_DATE)
-    death_counts = _line_list_counts(t.death_lines, DEATH_DATE)
+def province_datasets(spark: SparkSession, t: Tables) -> tuple[dict[str, Callable[[], SeriesResult]], list[Once]]:
+    """How to build each province and region series, and the tables kept meanwhile."""
+    provinces = Once(lambda: _shared(build_province_population(t.population_pages), spark))
+    cases = Once(lambda: _line_list_counts(t.case_lines, CASE_DATE))
+    deaths = Once(lambda: _line_list_counts(t.death_lines, DEATH_DATE))
+    increases = Once(lambda: feeds.metric_increases(t, "recovered").persist())
 
-    def by_province(counts: DataFrame) -> line_lists.SeriesResult:
+    def by_province(counts: DataFrame) -> SeriesResult:
         named = counts.withColumn("province", canonical_name("province", PROVINCE_ALIASES))
         daily = named.groupBy("province", "date").agg(F.sum("count").cast("long").alias("count"))
-        return line_lists.province_series_from_counts(daily, provinces)
-
-    cases = by_province(case_counts)
-    deaths = by_province(death_counts)
-    recovered_increases = feeds.metric_increases(t, "recovered").persist()
-    recovered = feeds.series_from_increases(recovered_increases, regions)
-    datasets = {
-        "province_cases_by_age": lambda: line_lists.age_series_from_counts(case_counts),
-        "province_deaths_by_age": lambda: line_lists.age_series_from_counts(death_counts),
-        "province_cases_series": lambda: cases.series,
-        "province_deaths_series": lambda: deaths.series,
-        "recovered_series": lambda: recovered.series,
-    }
-    unmatched = {
-        "province_cases_series": cases.unmatched,
-        "province_deaths_series": deaths.unmatched,
-        "recovered_series": recovered.unmatched,
+        return line_lists.province_series_from_counts(daily, provinces())
+
+    build = {
+        "province_cases_by_age": lambda: SeriesResult(line_lists.age_series_from_counts(cases()), None),
+        "province_deaths_by_age": lambda: SeriesResult(line_lists.age_series_from_counts(deaths()), None),
+        "province_cases_series": lambda: by_province(cases()),
+        "province_deaths_series": lambda: by_province(deaths()),
+        "recovered_series": lambda: feeds.series_from_increases(increases(), _shared(region_population(t.health_regions), spark)),
     }
-    return datasets, unmatched, [case_counts, death_counts, recovered_increases]
+    return build, [cases, deaths, increases]
+
+
+SIDES = {"world": world_datasets, "provinces": province_datasets}
 
 
 def _store(spark: SparkSession) -> DatasetStore:
     return DatasetStore(spark, f"{output_dir(spark)}/published")
 
 
-def publish(spark: SparkSession, base_dir: str, sides: tuple[str, ...] = ("world", "provinces")) -> list[tuple[str, bool, int | None]]:
-    """Build and write the datasets of the given sides; one result per dataset."""
-    t = Tables(spark, base_dir)
-    store, run_id = _store(spark), new_run_id()
-    results: list[tuple[str, bool, int | None]] = []
-    cached: list[DataFrame] = []
-    unmatched: dict = {}
+def _write_series(store: DatasetStore, run_id: str, name: str, result: SeriesResult) -> list[tuple]:
+    """Write a series, and the entities that lack a population, each as its own dataset;
+    returns their manifest entries."""
+    written = [write_records(store, name, result.series, run_id)]
+    if result.unmatched is not None:
+        missing = f"unmatched/{name}"
+        written.append((missing, run_id, store.write(missing, result.unmatched, "parquet", run_id), "parquet", None))
+    return written
+
+
+def publish(spark: SparkSession, base_dir: str, sides: tuple[str, ...] = ("world", "provinces")) -> list[Outcome]:
+    """Build and write the datasets of the given sides, a few side by side; one outcome
+    per dataset. All that a dataset needs is made within its own attempt, so one that
+    fails leaves its previous copy current and the others alone."""
+    t, store, run_id = Tables(spark, base_dir), _store(spark), new_run_id()
+    built = [SIDES[side](spark, t) for side in sides]
+    datasets = {name: build for own, _ in built for name, build in own.items()}
+    written: list[tuple] = []
+
+    def write(name: str) -> int:
+        entries = _write_series(store, run_id, name, datasets[name]())
+        written.extend(entries)
+        return entries[0][-1]
+
     try:
-        if "world" in sides:
-            datasets, missing, kept = world_datasets(spark, t)
-            cached += kept
-            results += _publish(spark, store, run_id, datasets)
-            unmatched.update(missing)
-        if "provinces" in sides:
-            datasets, missing, kept = province_datasets(spark, t)
-            cached += kept
-            results += _publish(spark, store, run_id, datasets)
-            unmatched.update(missing)
-        _report_unmatched(store, run_id, unmatched)
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+            outcomes = list(pool.map(inheritable_thread_target(spark)(lambda name: attempt(name, lambda: write(name))), datasets))
     finally:
-        for df in cached:
-            df.unpersist()
-    return results
+        for _, kept in built:
+            for table in kept:
+                table.release()
+    store.commit_all(written)
+    record_outcomes(store, run_id, outcomes)
+    return outcomes
 
 
 def _as_rows(spark: SparkSession, results, order: list[str]) -> DataFrame:
     rank = {name: i for i, name in enumerate(order)}
-    rows = sorted(((n, c) for n, _, c in results), key=lambda r: rank.get(r[0], len(rank)))
+    rows = sorted(((r.name, r.n_rows) for r in results), key=lambda r: rank.get(r[0], len(rank)))
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
@@ -189,27 +194,27 @@ def publish_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return _as_rows(spark, publish(spark, base_dir), ALL_DATASETS)
 
 
-def stage_world_feeds(spark: SparkSession, t: Tables, store: DatasetStore, run_id: str) -> list[tuple[str, bool, int | None]]:
+def stage_world_feeds(spark: SparkSession, t: Tables, store: DatasetStore, run_id: str) -> list[Outcome]:
     """Copy each wide feed as CSV with a header (NULL as an empty field); a
     failing feed is reported and the others go on."""
-    results = []
-    for feed, table in world.FEEDS.items():
-        try:
-            df = t.read(table)
-            path = store.write(f"world/{feed}", df, "csv", run_id, **CSV_OPTIONS)
-            n = df.count()
-            store.commit(f"world/{feed}", run_id, path, "csv", n)
-            results.append((feed, True, n))
-        except Exception:
-            results.append((feed, False, None))
-    return results
+
+    def stage(feed: str, table: str) -> int:
+        df = t.read(table)
+        path = store.write(f"world/{feed}", df, "csv", run_id, **CSV_OPTIONS)
+        n = df.count()
+        store.commit(f"world/{feed}", run_id, path, "csv", n)
+        return n
+
+    outcomes = [attempt(feed, lambda: stage(feed, table)) for feed, table in world.FEEDS.items()]
+    record_outcomes(store, run_id, outcomes)
+    return outcomes
 
 
 def refresh_world_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the three wide world feeds as CSV copies; outcome per feed."""
     store = DatasetStore(spark, f"{output_dir(spark)}/staged")
     results = stage_world_feeds(spark, Tables(spark, base_dir), store, new_run_id())
-    return spark.createDataFrame(results, "feed string, ok boolean, n_rows bigint")
+    return spark.createDataFrame([r[:3] for r in results], "feed string, ok boolean, n_rows bigint")
 
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -235,13 +240,24 @@ def scheduled_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     def timed(step: str, fn):
         started = datetime.datetime.now(datetime.timezone.utc)
         t0 = time.monotonic()
-        out = fn()
-        timings.append((run_id, step, started, time.monotonic() - t0))
-        return out
+        try:
+            return fn()
+        finally:
+            timings.append((run_id, step, started, time.monotonic() - t0))
 
-    rows += [("sheets", s, ok, n) for s, ok, n in timed("sheets", lambda: sheets.stage_sheets(spark, t.sheet_grid, staged, run_id))]
-    rows += [("world_feeds", f, ok, n) for f, ok, n in timed("world_feeds", lambda: stage_world_feeds(spark, t, staged, run_id))]
-    rows += [("publish", d, ok, n) for d, ok, n in timed("publish", lambda: publish(spark, base_dir))]
+    def grid_sheets() -> list[Outcome]:
+        return sheets.stage_sheets(spark, t.sheet_grid, staged, run_id)
+
+    steps = {
+        "sheets": grid_sheets,
+        "world_feeds": lambda: stage_world_feeds(spark, t, staged, run_id),
+        "publish": lambda: publish(spark, base_dir),
+    }
+    for step, fn in steps.items():
+        # A step that can't even list its items is one failed item.
+        outcomes: list[Outcome] = []
+        whole = attempt("", lambda: outcomes.extend(timed(step, fn)))
+        rows += [(step, r.name, r.ok, r.n_rows) for r in (outcomes if whole.ok else [whole])]
     log = spark.createDataFrame(timings, RUN_LOG_SCHEMA)
     path = staged.write("_runs", log, "parquet", run_id)
     staged.commit("_runs", run_id, path, "parquet", len(timings))

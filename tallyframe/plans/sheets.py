@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.session import new_run_id, output_dir
 from tallyframe.sources.files import CSV_OPTIONS
 from tallyframe.sources.sheets import HEADER_ROW, SKIPPED_SHEETS, grid_to_table, headers, sheet_names
-from tallyframe.sources.store import DatasetStore
+from tallyframe.sources.store import DatasetStore, Outcome, attempt, record_outcomes
 from tallyframe.sources.tables import Tables
 
 CASES_SHEET = "Cases"
@@ -58,7 +58,7 @@ def sheet_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stage_sheets(spark: SparkSession, grid: DataFrame, store: DatasetStore, run_id: str) -> list[tuple[str, bool, int | None]]:
+def stage_sheets(spark: SparkSession, grid: DataFrame, store: DatasetStore, run_id: str) -> list[Outcome]:
     """Write each sheet except the skipped ones as its own CSV table with the
     header's column names, and make it current. A sheet without a header row,
     or whose write fails, is reported and the others go on."""
@@ -69,24 +69,22 @@ def stage_sheets(spark: SparkSession, grid: DataFrame, store: DatasetStore, run_
         r["sheet"]: r["n"]
         for r in grid.filter(F.col("row_idx") > HEADER_ROW).groupBy("sheet").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    results = []
-    for sheet in names:
+
+    def stage(sheet: str) -> int:
         if sheet not in found:
-            results.append((sheet, False, None))
-            continue
-        try:
-            table = grid_to_table(grid, sheet, found[sheet])
-            path = store.write(f"sheets/{sheet}", table, "csv", run_id, **CSV_OPTIONS)
-            n = int(counts.get(sheet, 0))
-            store.commit(f"sheets/{sheet}", run_id, path, "csv", n)
-            results.append((sheet, True, n))
-        except Exception:
-            results.append((sheet, False, None))
-    return results
+            raise ValueError("no header row")
+        path = store.write(f"sheets/{sheet}", grid_to_table(grid, sheet, found[sheet]), "csv", run_id, **CSV_OPTIONS)
+        n = int(counts.get(sheet, 0))
+        store.commit(f"sheets/{sheet}", run_id, path, "csv", n)
+        return n
+
+    outcomes = [attempt(sheet, lambda: stage(sheet)) for sheet in names]
+    record_outcomes(store, run_id, outcomes)
+    return outcomes
 
 
 def refresh_sheet_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage every sheet as its own table; one row per sheet with its outcome."""
     store = DatasetStore(spark, f"{output_dir(spark)}/staged")
     results = stage_sheets(spark, Tables(spark, base_dir).sheet_grid, store, new_run_id())
-    return spark.createDataFrame(results, "sheet string, ok boolean, n_rows bigint")
+    return spark.createDataFrame([r[:3] for r in results], "sheet string, ok boolean, n_rows bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -49,3 +50,8 @@ def new_run_id() -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run of a job, inside the shared folder."""
     return f"{output_dir(spark)}/work/{purpose}/{new_run_id()}"
+
+
+def kept_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder of a table that a job keeps from run to run for one ``source``."""
+    return f"{output_dir(spark)}/kept/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,23 @@ CSV_OPTIONS = {
 }
 
 
+#: Stands for a quoted empty field while reading; else it would turn into NULL.
+_EMPTY = "\x00"
+
+
+def read_staged_csv(reader: DataFrameReader, path: str) -> DataFrame:
+    """Read CSV files written with ``CSV_OPTIONS``: quotes, line breaks within a value,
+    empty strings and NULLs come back as they were."""
+    df = reader.options(**CSV_OPTIONS | {"emptyValue": _EMPTY, "multiLine": True}).csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    restored = [F.when(df[_quoted(c)] != _EMPTY, df[_quoted(c)]).when(df[_quoted(c)] == _EMPTY, "").alias(c) for c in text]
+    return df.select(*[restored[text.index(c)] if c in text else df[_quoted(c)] for c in df.columns])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def read_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
     """A CSV file with a header, every value read as a string (no inference
     pass); ``NA`` and empty fields are NULL. Cast the columns you need."""
@@ -32,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFram
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         escape='"',
-        multiLine=False,
+        multiLine=True,
     )
 
 

@@ -27,6 +27,8 @@ def column_names(header: Sequence[str | None]) -> list[str]:
         name = raw if raw not in (None, "") else f"_c{i}"
         if name in seen:
             name = f"{name}_{i}"
+        while name in seen or (name != raw and name in header):
+            name += "_"
         seen.add(name)
         names.append(name)
     return names

@@ -7,22 +7,23 @@ be run again:
   then appends a row to a manifest. The current copy of a dataset is the one
   named by its latest committed manifest row, so a failed write leaves the
   previous copy current, and a rerun never sees half-written output.
-* ``KeyedTable`` keeps one row per key, hash-bucketed. A merge rewrites only
-  the buckets its batch touches into a new version folder and then appends
-  one log row per bucket with the load's watermark. Readers take, for each
-  bucket, its latest committed version.
+* ``KeyedTable`` keeps one row per key. A merge writes its rows into a folder
+  of their own and then appends a log row that names the loads they came from,
+  so a load is merged once however often it is offered.
 """
 
 from __future__ import annotations
 
 import datetime
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.session import new_run_id
+from tallyframe.sources.files import read_staged_csv
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -68,8 +69,14 @@ class DatasetStore:
 
     def commit(self, name: str, run_id: str, path: str, fmt: str, n_rows: int | None) -> None:
         """Make a written folder the current copy of ``name``."""
-        row = [(name, run_id, path, fmt, n_rows, _now())]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self.commit_all([(name, run_id, path, fmt, n_rows)])
+
+    def commit_all(self, written: Sequence[tuple[str, str, str, str, int | None]]) -> None:
+        """Make several written folders current at once, each given as for ``commit``.
+        One writer at a time."""
+        if written:
+            rows = [(*entry, _now()) for entry in written]
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def current(self) -> DataFrame:
         """One manifest row per dataset: its latest commit."""
@@ -91,35 +98,53 @@ class DatasetStore:
         reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        if fmt == "csv":
-            reader = reader.option("header", True)
-        return reader.load(path)
+        return read_staged_csv(reader, path) if fmt == "csv" else reader.load(path)
+
+
+class Outcome(NamedTuple):
+    """What became of one item of a run; ``reason`` says why it failed."""
+
+    name: str
+    ok: bool
+    n_rows: int | None = None
+    reason: str | None = None
+
+
+def attempt(name: str, work: Callable[[], int | None]) -> Outcome:
+    """Do one item's work, which returns its rows; a failure becomes its outcome."""
+    try:
+        return Outcome(name, True, work())
+    except Exception as error:
+        return Outcome(name, False, None, f"{type(error).__name__}: {error}")
+
+
+def record_outcomes(store: DatasetStore, run_id: str, outcomes: list[Outcome]) -> None:
+    """Add a run's outcomes, with the reasons of failures, to the store's log of them."""
+    rows = [(run_id, *outcome) for outcome in outcomes]
+    schema = "run_id string, name string, ok boolean, n_rows bigint, reason string"
+    store.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{store.root}/_outcomes")
 
 
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
         T.StructField("path", T.StringType()),
-        T.StructField("watermark", T.TimestampType()),
+        T.StructField("loads", T.ArrayType(T.StringType())),
+        T.StructField("compacted", T.BooleanType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
 
 class KeyedTable:
-    """A table holding one row per key, merged batch by batch.
-
-    ``combine(rows, keys)`` turns the union of the kept rows of the touched
-    buckets and a new batch into the new kept rows, grouping by ``keys`` (for
-    example, the latest version per key, or summed counts per key). The union
-    is hash-partitioned on the bucket keys into ``n_buckets`` partitions, and
-    the bucket number is the same hash (``pmod(hash(keys), n_buckets)``, the
-    Murmur3 hash Spark's hash partitioning and bucketed tables use), so task
-    ``b`` holds exactly bucket ``b``: each task writes one bucket and the
-    grouping needs no further shuffle. Only touched buckets are
-    rewritten: a small load into a large table costs in proportion to the
-    load. Size ``n_buckets`` so one bucket fits one task. One writer at a time.
+    """A table holding one row per key, kept current load by load.
+
+    ``combine(rows, keys)`` reduces rows to those to keep, grouping by ``keys``: the
+    latest version per key, say, or summed counts. It must not matter how rows are
+    divided into loads or in which order these come. A merge writes its own combined
+    rows and nothing else, so a small load costs little however large the table is.
+    Reading combines what the merges left; every ``compact_after`` merges these rows
+    are written anew as one. One writer at a time.
     """
 
     def __init__(
@@ -129,85 +154,63 @@ class KeyedTable:
         keys: Sequence[str],
         schema: T.StructType,
         combine: Callable[[DataFrame, list[str]], DataFrame],
-        n_buckets: int = 64,
-        bucket_keys: Sequence[str] | None = None,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.combine = combine
-        self.n_buckets = n_buckets
-        self.bucket_keys = list(bucket_keys or keys)
+        self.compact_after = compact_after
         self.log_path = f"{self.root}/_log"
 
-    def bucket(self) -> Column:
-        """The bucket of a row, from its bucket keys."""
-        return F.pmod(F.hash(*self.bucket_keys), F.lit(self.n_buckets)).cast("int")
+    def commits(self) -> list:
+        """Log rows in order, one per merge or compaction."""
+        log = _read_log(self.spark, self.log_path, LOG_SCHEMA)
+        return [] if log is None else log.orderBy("version").collect()
 
-    def log(self) -> DataFrame | None:
-        return _read_log(self.spark, self.log_path, LOG_SCHEMA)
+    def loads(self) -> set[str]:
+        """Identities of all loads merged so far."""
+        return {load for commit in self.commits() for load in commit.loads}
 
-    def _current_log(self) -> list:
-        log = self.log()
-        if log is None:
-            return []
-        latest = log.groupBy("bucket").agg(F.max_by(F.struct(*log.columns), "version").alias("m")).select("m.*")
-        return latest.collect()
+    @staticmethod
+    def _live(commits: list) -> list:
+        last = max((i for i, commit in enumerate(commits) if commit.compacted), default=0)
+        return commits[last:]
 
-    def watermark(self) -> datetime.datetime | None:
-        """The greatest watermark committed so far (None before the first merge)."""
-        log = self.log()
-        if log is None:
-            return None
-        return log.agg(F.max("watermark")).first()[0]
+    def read_commit(self, commit) -> DataFrame:
+        """The rows that one merge brought."""
+        return self.spark.read.schema(self.schema).parquet(commit.path)
 
-    def buckets_after(self, watermark: datetime.datetime | None) -> list[int]:
-        """Buckets rewritten by commits whose watermark is later than ``watermark``."""
-        log = self.log()
-        if log is None:
-            return []
-        if watermark is not None:
-            log = log.filter(F.col("watermark") > F.lit(watermark))
-        return sorted(r[0] for r in log.select("bucket").distinct().collect())
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        rows = self._current_log()
-        wanted = None if buckets is None else set(buckets)
-        paths = [r["path"] for r in rows if wanted is None or r["bucket"] in wanted]
-        if not paths:
+    def read(self) -> DataFrame:
+        live = self._live(self.commits())
+        if not live:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        watermark: datetime.datetime | None = None,
-        replace: bool = False,
-        buckets: Sequence[int] | None = None,
-        unique: bool = False,
-    ) -> int:
-        """Merge ``batch`` (rows in this table's schema) and return the new
-        version. With ``replace``, the batch's buckets are rewritten from the
-        batch alone. ``buckets`` names the touched buckets when the caller
-        already knows them; else one small aggregate finds them. ``unique``
-        says the batch already holds one row per key, so when there are no
-        kept rows to combine with it is written as it is."""
-        log = self.log()
-        version = 1 if log is None else (log.agg(F.max("version")).first()[0] or 0) + 1
+        rows = self.spark.read.schema(self.schema).parquet(*[commit.path for commit in live])
+        return rows if len(live) == 1 else self.combine(rows, self.keys).select(*self.schema.fieldNames())
+
+    def _commit(self, rows: DataFrame, version: int, loads: Sequence[str], compacted: bool) -> None:
+        # The folder's name is new with every attempt, so one that was cut short is never met again.
+        path = f"{self.root}/v={version:09d}-{new_run_id()}"
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        entry = [(version, path, list(loads), compacted, _now())]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def merge(self, batch: DataFrame, loads: Sequence[str] = ()) -> bool:
+        """Merge ``batch``, known as ``loads``; False if these were all merged before."""
+        commits = self.commits()
+        known = {load for commit in commits for load in commit.loads}
+        if loads and known.issuperset(loads):
+            return False
+        version = commits[-1].version + 1 if commits else 1
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        if buckets is None:
-            buckets = [r[0] for r in batch.select(self.bucket().alias("b")).distinct().collect()]
-        touched = sorted(buckets)
-        if not touched:
-            return version - 1
-        alone = replace or log is None
-        rows = batch if alone else self.read(touched).unionByName(batch)
-        rows = rows.withColumn("_bucket", self.bucket()).repartition(self.n_buckets, *self.bucket_keys)
-        merged = rows if (alone and unique) else self.combine(rows, ["_bucket", *self.keys])
-        vpath = f"{self.root}/v={version:09d}"
-        merged.select(*self.schema.fieldNames(), "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(vpath)
-        committed = _now()
-        entries = [(version, b, f"{vpath}/_bucket={b}", watermark, committed) for b in touched]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
+        self._commit(self.combine(batch, self.keys), version, loads, False)
+        if len(self._live(commits)) + 1 >= self.compact_after:
+            self._commit(self.read(), version + 1, [], True)
+        return True
+
+    def superseded(self) -> list[str]:
+        """Folders that a compaction replaced. Once no reader uses them they can be removed."""
+        commits = self.commits()
+        live = {commit.path for commit in self._live(commits)}
+        return [commit.path for commit in commits if commit.path not in live]

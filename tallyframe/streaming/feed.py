@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from tallyframe.operators.latest import latest_per_key
 from tallyframe.plans.feeds import FEED_KEY, typed_feed
-from tallyframe.session import scratch_dir
-from tallyframe.streaming.sinks import keyed_sink, merge_batch, run_available, table_stream
+from tallyframe.session import kept_dir
+from tallyframe.sources.store import KeyedTable
+from tallyframe.streaming.sinks import run_available, table_stream
 
 LATEST_COLUMNS = ["health_region", "metric", "date", "value", "revised", "loaded_at"]
 LATEST_SCHEMA = T.StructType(
@@ -33,11 +34,11 @@ def _latest_value(rows: DataFrame, keys: list[str]) -> DataFrame:
 def maintain_feed_latest(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Upsert each micro-batch of typed feed rows into a table keyed by region,
     metric and date under ``root``; returns the table's rows."""
-    sink = keyed_sink(spark, f"{root}/sink", FEED_KEY, LATEST_SCHEMA, _latest_value)
+    sink = KeyedTable(spark, f"{root}/sink", FEED_KEY, LATEST_SCHEMA, _latest_value)
     typed = typed_feed(feed).filter(F.col("date").isNotNull()).select(*LATEST_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(sink, batch, lambda b: _latest_value(b, FEED_KEY))
+        sink.merge(batch, [str(batch_id)])
 
     run_available(typed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
     return sink.read().select(*LATEST_COLUMNS)
@@ -45,5 +46,5 @@ def maintain_feed_latest(spark: SparkSession, feed: DataFrame, root: str) -> Dat
 
 def stream_feed_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest typed value per region, metric and day from the arriving feed."""
-    root = scratch_dir(spark, "stream_feed_latest")
+    root = kept_dir(spark, "stream_feed_latest", base_dir)
     return maintain_feed_latest(spark, table_stream(spark, base_dir, "cumulative_feed"), root)

@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.dates import days_between, strict_dmy_date, utc_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
-from tallyframe.plans.curation import CASE_COLUMNS, MIN_BUCKETS, curated_table, merge_load
+from tallyframe.plans.curation import CASE_COLUMNS, curated_table
 from tallyframe.plans.line_lists import CASE_DATE, placed
-from tallyframe.session import scratch_dir
-from tallyframe.streaming.sinks import BATCH, keyed_sink, latest_batch, merge_batch, run_available, table_stream, with_batch
+from tallyframe.session import kept_dir
+from tallyframe.sources.store import KeyedTable
+from tallyframe.streaming.sinks import BATCH, latest_batch, run_available, table_stream, with_batch
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -51,10 +52,10 @@ def case_counts_stream(lines: DataFrame) -> DataFrame:
 def maintain_case_counts(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Run the count stream into a sink keyed by province and date under
     ``root`` until the staged rows are processed; returns the sink's rows."""
-    sink = keyed_sink(spark, f"{root}/sink", ["province", "date"], COUNTS_SCHEMA, latest_batch)
+    sink = KeyedTable(spark, f"{root}/sink", ["province", "date"], COUNTS_SCHEMA, latest_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(sink, batch, lambda b: with_batch(b, batch_id))
+        sink.merge(with_batch(batch, batch_id), [str(batch_id)])
 
     run_available(case_counts_stream(lines).writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
     return sink.read().select("province", "date", "count")
@@ -62,23 +63,17 @@ def maintain_case_counts(spark: SparkSession, lines: DataFrame, root: str) -> Da
 
 def stream_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily case counts per province kept current from the arriving line list."""
-    root = scratch_dir(spark, "stream_case_counts")
+    root = kept_dir(spark, "stream_case_counts", base_dir)
     return maintain_case_counts(spark, table_stream(spark, base_dir, "case_lines"), root)
 
 
-def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str, n_buckets: int = MIN_BUCKETS) -> DataFrame:
-    """Merge each micro-batch of case rows into the curated table under ``root``.
-    ``n_buckets`` must stay the same across restarts of one table; size it
-    for the list's expected size (see ``bucket_count``)."""
+def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Merge each micro-batch of case rows into the curated table under ``root``."""
     schema = T.StructType([lines.schema[c] for c in CASE_COLUMNS])
-    table = curated_table(spark, f"{root}/curated", "case_id", schema, n_buckets)
+    table = curated_table(spark, f"{root}/curated", "case_id", schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_load(table, batch.select(*CASE_COLUMNS))
-        finally:
-            batch.unpersist()
+        table.merge(batch, [str(batch_id)])
 
     run_available(lines.select(*CASE_COLUMNS).writeStream.foreachBatch(merge), f"{root}/checkpoint")
     return table.read().select(*CASE_COLUMNS)
@@ -86,7 +81,7 @@ def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str, n_buc
 
 def stream_case_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated latest-version case list kept current from the arriving rows."""
-    root = scratch_dir(spark, "stream_case_upsert")
+    root = kept_dir(spark, "stream_case_upsert", base_dir)
     return maintain_case_upsert(spark, table_stream(spark, base_dir, "case_lines"), root)
 
 
@@ -108,10 +103,10 @@ def late_arrivals_stream(lines: DataFrame) -> DataFrame:
 
 
 def maintain_late_arrivals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    sink = keyed_sink(spark, f"{root}/sink", ["load_day", "province"], ARRIVALS_SCHEMA, latest_batch)
+    sink = KeyedTable(spark, f"{root}/sink", ["load_day", "province"], ARRIVALS_SCHEMA, latest_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(sink, batch, lambda b: with_batch(b, batch_id))
+        sink.merge(with_batch(batch, batch_id), [str(batch_id)])
 
     run_available(late_arrivals_stream(lines).writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
     return sink.read().select("load_day", "province", "n_rows", "n_late", "n_bad_date")
@@ -119,5 +114,5 @@ def maintain_late_arrivals(spark: SparkSession, lines: DataFrame, root: str) ->
 
 def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load day and province: arriving rows, late rows and unusable dates."""
-    root = scratch_dir(spark, "stream_late_arrivals")
+    root = kept_dir(spark, "stream_late_arrivals", base_dir)
     return maintain_late_arrivals(spark, table_stream(spark, base_dir, "case_lines"), root)

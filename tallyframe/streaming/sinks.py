@@ -1,46 +1,35 @@
 """Streaming sources and an idempotent keyed sink for Structured Streaming.
 
-Staged loads land as Parquet files in a folder (``<table>*.parquet``); a file
-stream source picks them up in arrival order, a few files per micro-batch.
-Each micro-batch is merged into a ``KeyedTable`` from ``foreachBatch``. The
-query's checkpoint records progress and aggregation state, so a stopped
-query restarts where it left off; a micro-batch replayed after a failure
-merges the same rows again, which the keyed merge absorbs.
+A file stream source picks up staged loads as they land. Each micro-batch is
+merged into a ``KeyedTable`` from ``foreachBatch`` under its batch number. The
+query's checkpoint records progress and aggregation state, so a stopped query
+restarts where it left off; a micro-batch replayed after a failure is merged
+once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.operators.latest import latest_per_key
-from tallyframe.sources.store import KeyedTable
 
 BATCH = "_batch"
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the rows of ``<table>*.parquet`` files landing in ``folder``.
+#: Input bytes of a micro-batch. Large, as each one is a merge of its own.
+BATCH_BYTES = 64 << 30
 
-    The schema is taken from the files already staged (a table always has its
-    first load before its stream starts)."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
+def table_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the rows landing in ``folder`` as ``<table>*.parquet``, each a file or
+    a folder of part files.
 
-def merge_batch(sink: KeyedTable, batch: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge one micro-batch; the batch is cached because the merge reads it
-    twice (touched buckets, then rows) and a stateful batch should run once."""
-    batch.persist()
-    try:
-        sink.merge(prepare(batch))
-    finally:
-        batch.unpersist()
+    The schema is taken from the files already staged (a table always has its
+    first load before its stream starts)."""
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
@@ -53,17 +42,6 @@ def latest_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(rows, keys, [BATCH])
 
 
-def keyed_sink(
-    spark: SparkSession,
-    root: str,
-    keys: list[str],
-    schema: T.StructType,
-    combine: Callable[[DataFrame, list[str]], DataFrame],
-    n_buckets: int = 16,
-) -> KeyedTable:
-    return KeyedTable(spark, root, keys, schema, combine, n_buckets)
-
-
 def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything staged so far, then stop (restartable from ``checkpoint``)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

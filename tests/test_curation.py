@@ -3,15 +3,17 @@ incremental series against a full rebuild."""
 
 from __future__ import annotations
 
-import datetime
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import curation, line_lists
 from tallyframe.plans.population import build_province_population
-from tallyframe.sources.store import DatasetStore
+from tallyframe.session import kept_dir
+from tallyframe.sources.files import CSV_OPTIONS
+from tallyframe.sources.store import DatasetStore, KeyedTable
 
 
 def _folder() -> str:
@@ -22,62 +24,107 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_upsert_is_order_free_and_idempotent(spark, odd):
-    lines = spark.read.parquet(f"{odd}/case_lines.parquet").select(*curation.CASE_COLUMNS)
-    expected = curation.latest_versions(lines, "case_id")
-    schema = lines.schema
-    # Loads merged newest first, one of them twice.
-    table = curation.curated_table(spark, _folder(), "case_id", schema, n_buckets=8)
+def _halves(lines):
     cut = lines.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
-    late = lines.filter(F.unix_micros("loaded_at") > cut)
-    early = lines.filter(F.unix_micros("loaded_at") <= cut)
-    curation.merge_load(table, late)
-    curation.merge_load(table, early)
-    curation.merge_load(table, early)
-    assert _same(table.read(), expected)
-    assert table.read().groupBy("case_id").count().filter("count > 1").count() == 0
+    return lines.filter(F.unix_micros("loaded_at") <= cut), lines.filter(F.unix_micros("loaded_at") > cut)
 
 
-def test_each_bucket_is_written_by_one_task(spark, odd):
+def test_upsert_is_order_free_and_idempotent(spark, odd):
     lines = spark.read.parquet(f"{odd}/case_lines.parquet").select(*curation.CASE_COLUMNS)
-    root = _folder()
-    table = curation.curated_table(spark, root, "case_id", lines.schema, n_buckets=8)
-    curation.merge_load(table, lines)
-    folders = sorted(Path(root).glob("v=*/_bucket=*"))
-    assert len(folders) == 8
-    assert all(len(list(f.glob("part-*.parquet"))) == 1 for f in folders)
+    early, late = _halves(lines)
+    # The older load arrives last and is offered twice.
+    table = curation.curated_table(spark, _folder(), "case_id", lines.schema)
+    assert table.merge(late, ["late"])
+    assert table.merge(early, ["early"])
+    assert not table.merge(early, ["early"])
+    assert _same(table.read(), curation.latest_versions(lines, "case_id"))
+    assert table.read().groupBy("case_id").count().filter("count > 1").count() == 0
 
 
-def test_refresh_resumes_after_the_last_committed_load(spark, sf0001):
+def test_refresh_merges_only_new_files_in_any_order(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/case_lines.parquet").select(*curation.CASE_COLUMNS)
-    root = _folder()
-    cut = lines.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
-    first = curation.curated_table(spark, root, "case_id", lines.schema, n_buckets=4)
-    curation.refresh(first, lines.filter(F.unix_micros("loaded_at") <= cut))
-    # A new process opens the same table and refreshes from the whole list.
-    again = curation.curated_table(spark, root, "case_id", lines.schema, n_buckets=4)
-    assert again.watermark() is not None
-    curation.refresh(again, lines)
+    early, late = _halves(lines)
+    staged, root = _folder() + "/case_lines.parquet", _folder()
+    late.coalesce(1).write.parquet(staged)
+    assert curation.refresh(curation.curated_table(spark, root, "case_id", lines.schema), staged) == 1
+    early.repartition(3).write.mode("append").parquet(staged)
+    # A new process opens the same table.
+    again = curation.curated_table(spark, root, "case_id", lines.schema)
+    assert curation.refresh(again, staged) == 3
+    assert curation.refresh(again, staged) == 0
     assert _same(again.read(), curation.latest_versions(lines, "case_id"))
 
 
+def test_merge_cut_short_can_be_retried(spark):
+    table = KeyedTable(spark, _folder(), ["k"], spark.range(0).selectExpr("id AS k", "id AS v").schema, lambda rows, keys: rows.groupBy(*keys).agg(F.sum("v").alias("v")))
+    rows = spark.range(10).selectExpr("id AS k", "id AS v")
+    assert table.merge(rows, ["a"])
+    # Made up for the test: some rows are written before a task fails.
+    broken = rows.selectExpr("k", "IF(k = 9, raise_error('made-up failure'), v) AS v")
+    for _ in range(2):
+        with pytest.raises(Exception, match="made-up failure"):
+            table.merge(broken, ["b"])
+    assert table.merge(rows, ["b"])
+    assert {r.k: r.v for r in table.read().collect()} == {k: 2 * k for k in range(10)}
+
+
+def test_small_load_writes_little_and_compaction_changes_nothing(spark):
+    root = _folder()
+    table = KeyedTable(spark, root, ["k"], spark.range(0).selectExpr("id AS k", "id AS v").schema, lambda rows, keys: rows.groupBy(*keys).agg(F.max("v").alias("v")), compact_after=3)
+    size = lambda commit: sum(f.stat().st_size for f in Path(commit.path).glob("*.parquet"))
+    table.merge(spark.range(100_000).selectExpr("id AS k", "0 AS v"), ["large"])
+    table.merge(spark.range(5).selectExpr("id AS k", "7 AS v"), ["small"])
+    large, small = table.commits()
+    assert size(small) < size(large) / 50
+    assert table.superseded() == []
+    table.merge(spark.range(5).selectExpr("id AS k", "3 AS v"), ["third"])
+    assert [c.compacted for c in table.commits()] == [False, False, False, True]
+    assert len(table.superseded()) == 3
+    assert table.read().count() == 100_000 and table.read().filter("v = 7").count() == 5
+
+
+def test_upsert_query_resumes_its_kept_table(spark, sf0001):
+    first = curation.case_line_upsert(spark, sf0001)
+    folders = lambda: len(list(Path(kept_dir(spark, "curated_case_lines", f"{sf0001}/case_lines.parquet")).glob("v=*")))
+    n = folders()
+    assert _same(curation.case_line_upsert(spark, sf0001), first)
+    assert folders() == n
+
+
 def test_incremental_series_matches_full_rebuild_across_a_restart(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
     pops = build_province_population(spark.read.parquet(f"{sf0001}/population_pages.parquet"))
     root = _folder()
-    cuts = curation.load_boundaries(lines, 3)
-    state = curation.IncrementalProvinceSeries(spark, root, pops, n_buckets=4)
-    state.apply(lines.filter(F.col("loaded_at") <= F.lit(cuts[0])))
-    # Stop, then continue in a fresh object on the same folder with all rows:
-    # only rows after the watermark are added.
-    resumed = curation.IncrementalProvinceSeries(spark, root, pops, n_buckets=4)
-    resumed.apply(lines.filter(F.col("loaded_at") <= F.lit(cuts[1])))
-    resumed.apply(lines)
-    resumed.apply(lines)
+    early, late = _halves(lines)
+    state = curation.IncrementalProvinceSeries(spark, root, pops)
+    state.apply(early, "early")
+    # The next load reaches the counts, then the run stops before the series.
+    state.catch_up = lambda: None
+    state.apply(late, "late")
+    resumed = curation.IncrementalProvinceSeries(spark, root, pops)
+    resumed.apply(late, "late")
     full = line_lists.province_series(line_lists.placed(lines, "date_report"), pops).series
     assert _same(resumed.read(), full)
 
 
+def test_incremental_series_rewrites_only_touched_provinces(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
+    pops = build_province_population(spark.read.parquet(f"{sf0001}/population_pages.parquet"))
+    state = curation.IncrementalProvinceSeries(spark, _folder(), pops)
+    state.apply(lines, "all")
+    state.apply(lines.filter("province = 'Highmere'").limit(5), "more")
+    last = state.series.commits()[-1]
+    assert {r[0] for r in state.series.read_commit(last).select("province").distinct().collect()} == {"Highmere"}
+
+
+def test_staged_csv_comes_back_as_it_was(spark):
+    store = DatasetStore(spark, _folder())
+    rows = [('say "hi"', "two\nlines", 1), ("", None, 2), (" a, b ", "'", 3)]
+    path = store.write("d", spark.createDataFrame(rows, "a string, b string, n int"), "csv", "run1", **CSV_OPTIONS)
+    store.commit("d", "run1", path, "csv", 3)
+    assert sorted(map(tuple, store.read("d", "a string, b string, n int").collect()), key=lambda r: r[2]) == rows
+
+
 def test_failed_dataset_keeps_previous_copy(spark):
     store = DatasetStore(spark, _folder())
     df = spark.createDataFrame([(1,)], "x int")

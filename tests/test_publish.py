@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import tempfile
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -36,6 +37,36 @@ def test_publish_all_reports_eight_datasets(spark, sf0001):
     assert rows["world_deaths_series"] > 0
 
 
+def _without(source: str, missing: str, **replaced) -> str:
+    """A copy of a data folder that lacks one table and holds others in a changed form."""
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for file in Path(source).glob("*.parquet"):
+        if file.stem in replaced:
+            replaced[file.stem].write.parquet(f"{folder}/{file.name}")
+        elif file.stem != missing:
+            (Path(folder) / file.name).symlink_to(file)
+    return folder
+
+
+def test_failing_feeds_leave_the_other_datasets_alone(spark, sf0001):
+    publish.publish_world(spark, sf0001)
+    before = publish._store(spark).current_path("world_deaths_series")
+    # Made up for the test: a count that is no number, and a table that isn't there.
+    spoilt = spark.read.parquet(f"{sf0001}/world_recovered.parquet").withColumn("d_2020_02_01", F.lit("many"))
+    folder = _without(sf0001, "world_deaths", world_recovered=spoilt)
+    rows = {r["dataset"]: r["n_rows"] for r in publish.publish_all(spark, folder).collect()}
+    assert {name for name, n in rows.items() if n is None} == {"world_deaths_series", "world_recovered_series"}
+    assert len(rows) == 8
+    store = publish._store(spark)
+    assert store.current_path("world_deaths_series") == before
+    reasons = spark.read.parquet(f"{store.root}/_outcomes").filter("NOT ok").select("name", "reason").distinct().collect()
+    assert {r.name for r in reasons} >= {"world_deaths_series", "world_recovered_series"} and all(r.reason for r in reasons)
+    steps = publish.scheduled_refresh(spark, folder).collect()
+    assert {r.step for r in steps} == {"sheets", "world_feeds", "publish"}
+    assert sum(r.step == "publish" for r in steps) == 8
+    assert {r.item for r in steps if r.step == "world_feeds" and not r.ok} == {"deaths"}
+
+
 def test_sheets_without_header_fail_alone(spark, sf0001):
     rows = {r["sheet"]: (r["ok"], r["n_rows"]) for r in sheets.refresh_sheet_feeds(spark, sf0001).collect()}
     assert "Codebook" not in rows and "Contributors" not in rows

@@ -69,6 +69,18 @@ def test_case_upsert_stream_equals_batch_upsert(spark, sf0001):
     assert _same(got, curation.latest_versions(lines, "case_id"))
 
 
+def test_stream_reads_a_folder_of_part_files(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
+    base = tempfile.mkdtemp(prefix="parts-")
+    lines.repartition(5).write.parquet(f"{base}/case_lines.parquet")
+    expected = line_lists.province_cases_series(spark, sf0001).select("province", "date", "count")
+    assert _same(stream_lines.stream_case_counts(spark, base), expected)
+    # More part files land; the next run adds them to what it kept.
+    lines.limit(50).write.mode("append").parquet(f"{base}/case_lines.parquet")
+    again = stream_lines.stream_case_counts(spark, base)
+    assert again.agg(F.sum("count")).first()[0] > expected.agg(F.sum("count")).first()[0]
+
+
 def test_feed_latest_stream_equals_batch(spark, sf0001):
     landing, later = _stage_loads(spark, f"{sf0001}/cumulative_feed.parquet", "cumulative_feed", 2)
     root = tempfile.mkdtemp(prefix="stream-")
