@@ -50,16 +50,19 @@ class WordTable:
             raise ValueError("pieces of this model cross white space; words can't be segmented by themselves")
         self.begin = np.array([self.processor.bos_id()], "<u4").tobytes()
         self.end = np.array([self.processor.eos_id()], "<u4").tobytes()
-        self.ids: dict[str, bytes] = {}
+        # A single marker at the end of a text is a piece, though an empty text has none.
+        marker = np.array([self.processor.piece_to_id(MARKER)], "<u4").tobytes()
+        self.last_marker = {" ": marker, MARKER: marker}
+        self.ids = dict(self.last_marker)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text. New words of many texts are segmented in one call."""
         for some in _slices(texts):
             # The model puts one marker before a text; the space added here stands for it.
-            words = [MARKED_WORD.findall(" " + text) for text in some]
+            words = [MARKED_WORD.findall(" " + text) if text else [] for text in some]
             distinct = set(chain.from_iterable(words))
             if len(self.ids) + len(distinct) > TABLE_WORDS:
-                self.ids = {}
+                self.ids = dict(self.last_marker)
             new = [word for word in distinct if word not in self.ids]
             segmented = self.processor.encode([word[1:] for word in new], num_threads=1)
             self.ids.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in segmented)))

@@ -105,8 +105,8 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: Column, size: int = SAMPLE
     return Model.fit(*own, prior=min(prior, 0.99))
 
 
-def _scored(docs: DataFrame, text: Column, model: Model) -> DataFrame:
-    """``docs`` with the ``score`` of ``text`` behind its own columns."""
+def _scored(docs: DataFrame, columns: list[str], model: Model) -> DataFrame:
+    """``columns`` of ``docs`` as a ``row``, with the ``score`` of its text."""
     shared = docs.sparkSession.sparkContext.broadcast((model.mean, model.spread, model.parameters))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,7 @@ def _scored(docs: DataFrame, text: Column, model: Model) -> DataFrame:
             scores = pa.array(own.score(found.reshape(-1, FEATURES)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"))
+    rows = docs.select(F.struct(*columns).alias("row"), "text")
     schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(run, schema)
 
@@ -124,12 +124,12 @@ def _scored(docs: DataFrame, text: Column, model: Model) -> DataFrame:
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score``, the chance that a whole text is good, for each row. A null
     text counts as empty, and an empty one is scored by its features like any other."""
-    return _scored(docs.select("doc_id"), docs.text, model).select("row.doc_id", "score")
+    return _scored(docs, ["doc_id"], model).select("row.doc_id", "score")
 
 
 def accepted(docs: DataFrame, model: Model, least: float = ACCEPTED) -> DataFrame:
     """The rows of ``docs`` whose text scores ``least`` or more."""
-    return _scored(docs, docs.text, model).filter(F.col("score") >= least).select("row.*")
+    return _scored(docs, docs.columns, model).filter(F.col("score") >= least).select("row.*")
 
 
 def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
