@@ -4,7 +4,7 @@ A string of ``LENGTH`` bytes (a window) is repeated if it also starts earlier: i
 smaller doc_id, or before it in the same document. Every window is tied to the least
 hash among the ``GRAM``-byte strings in it, its anchor; equal windows have equal
 anchors. Neighbouring windows with one anchor form a unit. Inside a repeated passage
-whole units recur, so comparing units, one per some forty bytes, settles nearly all
+whole units recur, so comparing units, one per some twenty-five bytes, settles nearly all
 windows. Only where one anchor has different units, at the edges of passages, are
 windows compared one by one. Both comparisons are minimum aggregates, which combine
 before the shuffle however often a passage recurs.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import tables
 
-LENGTH, GRAM = 100, 24
+LENGTH, GRAM = 100, 48
 #: Most windows of a unit; its first and last window then hold all of its bytes.
 UNIT = 64
 #: Bytes hashed at a time, which bounds the memory for a long text.
