@@ -18,6 +18,7 @@ from tallyframe.operators.population import join_population, unmatched_entities,
 from tallyframe.operators.series import days_since_first, difference_from_previous, keep_increases
 from tallyframe.plans.line_lists import PROVINCE_SERIES_COLUMNS, SeriesResult, province_series_from_counts
 from tallyframe.plans.population import build_province_population, region_population
+from tallyframe.plans.reported import reported_series, written
 from tallyframe.sources.tables import Tables
 
 TYPED_COLUMNS = ["health_region", "province", "metric", "date", "value", "revised", "loaded_at"]
@@ -77,14 +78,21 @@ def series_from_increases(counted: DataFrame, pops: DataFrame) -> SeriesResult:
     return SeriesResult(joined.withColumn("date_str", iso_date_str("date")).select(*cols), unmatched)
 
 
+def _reported_metric_series(spark: SparkSession, base_dir: str, name: str, metric: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    pops = region_population(t.health_regions)
+    undated = t.cumulative_feed.filter((F.col("metric") == metric) & strict_dmy_date("report_date").isNull())
+    return reported_series(spark, name, metric_increases(t, metric), lambda daily: series_from_increases(daily, pops), undated)
+
+
 def recovered_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily increases of recoveries per health region, with rates."""
-    return metric_series(Tables(spark, base_dir), "recovered").series
+    return _reported_metric_series(spark, base_dir, "recovered_series", "recovered")
 
 
 def testing_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily increases of tests per health region, with rates."""
-    return metric_series(Tables(spark, base_dir), "testing").series
+    return _reported_metric_series(spark, base_dir, "testing_series", "testing")
 
 
 def recovered_series_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +118,10 @@ def recovered_series_by_province(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def feed_typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every feed row with typed date and value and the revision flag."""
-    return typed_feed(Tables(spark, base_dir).cumulative_feed).select(*TYPED_COLUMNS)
+    """Every feed row with typed date and value and the revision flag, written as a
+    table with a count of the rows that lack a date or a value."""
+    missing = {f"null_{name}s": F.count_if(F.col(name).isNull()) for name in ("date", "value")}
+    return written(spark, "feed_typed_load", typed_feed(Tables(spark, base_dir).cumulative_feed).select(*TYPED_COLUMNS), missing)
 
 
 def feed_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:

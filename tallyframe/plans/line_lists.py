@@ -20,6 +20,7 @@ from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
 from tallyframe.operators.population import join_population, unmatched_entities, with_rates
 from tallyframe.operators.series import counted_series, daily_counts, days_since_first, running_total
 from tallyframe.plans.population import build_province_population, region_population
+from tallyframe.plans.reported import reported_series, written
 from tallyframe.sources.tables import Tables
 
 CASE_DATE = "date_report"
@@ -130,16 +131,26 @@ def province_deaths(tables: Tables, pops: DataFrame | None = None) -> SeriesResu
     return province_series(placed(tables.death_lines, DEATH_DATE), pops)
 
 
+def _reported_province_series(spark: SparkSession, base_dir: str, name: str, lines: str, date_col: str, key: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    rows = t.read(lines)
+    pops = build_province_population(t.population_pages)
+    daily = daily_counts(placed(rows, date_col), "province")
+    return reported_series(
+        spark, name, daily, lambda counts: province_series_from_counts(counts, pops), quarantine(rows, date_col, key)
+    )
+
+
 def province_cases_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases per province and report day with running totals, days since the
     first report and per-million rates."""
-    return province_cases(Tables(spark, base_dir)).series
+    return _reported_province_series(spark, base_dir, "province_cases_series", "case_lines", CASE_DATE, "case_id")
 
 
 def province_deaths_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deaths per province and report day with running totals, days since the
     first report and per-million rates."""
-    return province_deaths(Tables(spark, base_dir)).series
+    return _reported_province_series(spark, base_dir, "province_deaths_series", "death_lines", DEATH_DATE, "death_id")
 
 
 def province_cases_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +173,7 @@ def health_region_case_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_list_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case rows that no series can place (bad date or no province), with the reason."""
-    return quarantine(Tables(spark, base_dir).case_lines, CASE_DATE, "case_id")
+    return written(spark, "line_list_quarantine", quarantine(Tables(spark, base_dir).case_lines, CASE_DATE, "case_id"))
 
 
 def national_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from tallyframe.functions.names import COUNTRY_ALIASES, canonical_name
 from tallyframe.functions.rates import ratio
 from tallyframe.operators.population import join_population, unmatched_entities, with_rates
 from tallyframe.operators.series import days_since_first, difference_from_previous, keep_changes
-from tallyframe.operators.shape import sum_days_by, unpivot_days
+from tallyframe.operators.shape import day_columns, rename_columns, sum_days_by, unpivot_days
 from tallyframe.plans.line_lists import SeriesResult
 from tallyframe.plans.population import build_country_population
+from tallyframe.plans.reported import reported_series, write_reports
 from tallyframe.sources.tables import Tables
 
 WORLD_SERIES_COLUMNS = ["country", "date", "num_days", "count", "cumsum", "count_per_MM", "cumsum_per_MM"]
@@ -64,7 +65,7 @@ def world_series(wide: DataFrame, pops: DataFrame, aliases: Mapping[str, str] =
 def _series(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     t = Tables(spark, base_dir)
     pops = build_country_population(spark, t.population_pages)
-    return world_series(t.read(FEEDS[feed]), pops).series
+    return reported_series(spark, SERIES_OF_FEED[feed], daily_changes(t.read(FEEDS[feed])), lambda daily: series_from_changes(daily, pops))
 
 
 def world_cases_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,3 +180,34 @@ def wide_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+#: Columns of the source's own files that aren't days, with their names here.
+SOURCE_COLUMNS = {"Province/State": "province_state", "Country/Region": "country_region", "Lat": "latitude", "Long": "longitude"}
+
+
+def daily_panel(spark: SparkSession, feeds: Mapping[str, DataFrame], pops: DataFrame) -> DataFrame:
+    """Confirmed cases, deaths, recoveries and active cases per country and day, from the
+    source's files as read (``feeds``: ``confirmed``, ``deaths``, ``recovered``).
+
+    Each country of any file has a row for each day of any file. A file that lacks the
+    country or the day gives NULL. Raises ``ValueError`` for a file without day columns
+    or with one that can't be read. Countries without a population are reported.
+    """
+    totals, days = [], set()
+    for feed, rows in feeds.items():
+        own = day_columns(rows)
+        unknown = set(rows.columns) - set(own) - set(SOURCE_COLUMNS)
+        if unknown:
+            raise ValueError(f"{feed}: columns that name no day: {sorted(unknown)[:5]}")
+        days |= {day_column_date(name) for name in own}
+        placed = rename_columns(rows, SOURCE_COLUMNS).filter(F.col("country_region").isNotNull())
+        totals.append(country_totals(placed).select("country", "date", F.lit(feed).alias("feed"), "cumsum"))
+    long = totals[0].union(totals[1]).union(totals[2])
+    counted = long.groupBy("country", "date").pivot("feed", list(feeds)).agg(F.first("cumsum"))
+    every_day = F.explode(F.array(*[F.lit(day).cast("date") for day in sorted(days)]))
+    grid = long.select("country").distinct().select("country", every_day.alias("date"))
+    active = F.col("confirmed") - F.col("deaths") - F.col("recovered")
+    panel = join_population(grid.join(counted, ["country", "date"], "left").withColumn("active", active), pops, "country")
+    write_reports(spark, "world_daily_panel", {"unmatched": unmatched_entities(long, pops, "country")})
+    return panel.select("country", "date", *feeds, "active", (ratio("active", "population") * 1_000_000).alias("active_per_MM"))

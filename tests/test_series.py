@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators import shape
 from tallyframe.plans import feeds, line_lists, world
+from tallyframe.plans.reported import report_store
 
 DAY0 = datetime.date(2020, 3, 1)
 # Cumulative values of four entities on consecutive days (one has a gap).
@@ -150,3 +153,24 @@ def test_result_ignores_input_partitioning(spark, sf001):
     a = line_lists.province_series(line_lists.placed(lines, "date_report"), pops).series
     b = line_lists.province_series(line_lists.placed(lines.repartition(13, "case_id"), "date_report"), pops).series
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_reports_are_kept_beside_a_series(spark, odd):
+    line_lists.province_deaths_series(spark, odd)
+    lines = spark.read.parquet(f"{odd}/death_lines.parquet")
+    kept = report_store(spark).read("province_deaths_series/set_aside")
+    assert kept.count() == line_lists.quarantine(lines, "date_death_report", "death_id").count() > 0
+    assert report_store(spark).read("province_deaths_series/unmatched").columns == ["province"]
+
+
+def test_typed_feed_is_written_with_its_null_counts(spark, odd):
+    typed = feeds.feed_typed_load(spark, odd)
+    counts = report_store(spark).read("feed_typed_load/counts").first()
+    assert counts.null_dates == typed.filter("date IS NULL").count() > 0
+    assert counts.null_values == typed.filter("value IS NULL").count() > 0
+
+
+def test_day_columns_in_either_layout(spark):
+    assert shape.day_columns(spark.createDataFrame([(1, 2, 3)], "a int, `1/22/20` int, d_2020_01_23 int")) == ["1/22/20", "d_2020_01_23"]
+    with pytest.raises(ValueError, match="no column names a day"):
+        shape.day_columns(spark.range(1))
