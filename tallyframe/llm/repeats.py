@@ -1,13 +1,14 @@
 """Removal of long byte strings that the corpus holds already.
 
 A string of ``LENGTH`` bytes (a window) is repeated if it also starts earlier: in a
-smaller doc_id, or before it in the same document. Every window is tied to the least
-hash among the ``GRAM``-byte strings in it, its anchor; equal windows have equal
-anchors. Neighbouring windows with one anchor form a unit. Inside a repeated passage
-whole units recur, so comparing units, one per some twenty-five bytes, settles nearly all
-windows. Only where one anchor has different units, at the edges of passages, are
-windows compared one by one. Both comparisons are minimum aggregates, which combine
-before the shuffle however often a passage recurs.
+smaller doc_id, or before it in the same document. Sorting every window of a corpus would
+move each of its bytes a hundred times, so only windows that can recur are sorted. Every
+window is tied to the least hash among the ``GRAM``-byte strings in it, its anchor; equal
+windows have equal anchors. Neighbouring windows with one anchor form a unit. Units whose
+anchor is found in one document only are done with. Equal units, as inside a repeated
+passage, are settled by a minimum aggregate, which combines before the shuffle however
+often a passage recurs. The rest, at the edges of passages, go through the deep-shallow
+sort of ``suffixes``, in groups of bounded size.
 """
 
 from __future__ import annotations
@@ -19,147 +20,239 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import tables
+from tallyframe.llm import suffixes, tables
 
-LENGTH, GRAM = 100, 48
+LENGTH, GRAM = 100, 32
 #: Most windows of a unit; its first and last window then hold all of its bytes.
 UNIT = 64
-#: Bytes hashed at a time, which bounds the memory for a long text.
-PIECE = 1 << 22
-
-
-def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hashes of strings from those of two strings that cover them."""
-    x = a * np.uint64(0x9E3779B97F4A7C15)
-    x ^= x >> np.uint64(29)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x += b * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
-def hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and anchor of every window that starts in ``data``."""
-    n = len(data) - LENGTH + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    if n > PIECE:
-        parts = [hashes(data[at : at + PIECE + LENGTH - 1]) for at in range(0, n, PIECE)]
-        return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
-    own = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    size, gram = 1, None
-    while 2 * size <= LENGTH:
-        if size < GRAM <= 2 * size:
-            gram = _joined(own[: len(own) - (GRAM - size)], own[GRAM - size :])
-        own = _joined(own[:-size], own[size:])
-        size *= 2
-    window = _joined(own[:n], own[LENGTH - size :][:n])
-    reach, span = LENGTH - GRAM + 1, 1
-    while 2 * span <= reach:
-        gram = np.minimum(gram[:-span], gram[span:])
-        span *= 2
-    return window, np.minimum(gram[:n], gram[reach - span :][:n])
-
-
-def _units(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First window and number of windows of each unit."""
-    if not len(anchors):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    starts = np.append(0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)
-    sizes = np.diff(np.append(starts, len(anchors)))
-    pieces = -(-sizes // UNIT)
-    order = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = np.repeat(starts, pieces) + order * UNIT
-    return starts, np.minimum(np.diff(np.append(starts, len(anchors))), UNIT)
+#: Bytes hashed at a time, so that the arrays stay in a processor's cache, and bytes of
+#: documents whose hashes are held together.
+PIECE, BLOCK = 1 << 15, 1 << 20
+#: Units that are sorted together.
+GROUP = 20_000
+
+_STEP = 0x9E3779B97F4A7C15
+
+
+def _powers(step: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(PIECE + LENGTH, step, np.uint64)))
+
+
+_UP, _DOWN = _powers(_STEP), _powers(pow(_STEP, -1, 1 << 64))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and anchor of every window that starts in ``data``: differences of the running
+    sum of a polynomial whose terms are eight bytes each."""
+    n = max(len(data) - LENGTH + 1, 0)
+    window, anchor = np.empty(n, np.uint64), np.empty(n, np.uint64)
+    reach = LENGTH - GRAM + 1
+    for low in range(0, n, PIECE):
+        part = np.ascontiguousarray(data[low : low + PIECE + LENGTH - 1])
+        terms = _mixed(np.ndarray((len(part) - 7,), "<u8", part, strides=(1,)).astype(np.uint64) * np.uint64(_STEP))
+        sums = np.append(np.uint64(0), np.cumsum(terms * _UP[: len(terms)]))
+        own, grams = len(part) - LENGTH + 1, len(part) - GRAM + 1
+        window[low : low + own] = _mixed((sums[LENGTH - 7 :][:own] - sums[:own]) * _DOWN[:own])
+        least, span = _mixed((sums[GRAM - 7 :][:grams] - sums[:grams]) * _DOWN[:grams]), 1
+        while 2 * span <= reach:
+            least = np.minimum(least[:-span], least[span:])
+            span *= 2
+        anchor[low : low + own] = np.minimum(least[:own], least[reach - span :][:own])
+    return window, anchor
+
+
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts of a column and where each text begins; the end comes last."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8), ends
+
+
+def _ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges of ``n`` numbers from ``start`` on."""
+    return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _runs(at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of each run of successive numbers ``at`` with one owner."""
+    first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(owner) != 0))[: len(at)])
+    return first, np.diff(np.append(first, len(at)))
+
+
+def _units(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document, anchor, hash of all bytes, first window and number of windows of each unit
+    of the texts that begin at ``begin``, and the same of runs of windows that start
+    earlier in their own text. Those have no anchor."""
+    window, anchor = hashes(data)
+    size = np.maximum(np.diff(begin) - LENGTH + 1, 0)
+    at, owner = _ranges(begin[:-1], size), np.repeat(np.arange(len(size)), size)
+    own = anchor[at]
+    cut = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (owner[1:] != owner[:-1]))[: len(at)])
+    length = np.diff(np.append(cut, len(at)))
+    pieces = -(-length // UNIT)
+    first = np.repeat(cut, pieces) + UNIT * _ranges(np.zeros(len(cut), np.int64), pieces)
+    n = np.diff(np.append(first, len(at)))
+    doc, start, key = owner[first], at[first], own[first]
+    whole = _mixed(window[start] * np.uint64(_STEP) + window[start + n - 1] + n.astype(np.uint64))
+
+    order = np.lexsort((key, doc))
+    same = np.append(False, (np.diff(doc[order]) == 0) & (key[order][1:] == key[order][:-1]))
+    again = np.sort(order[same | np.append(same[1:], False)[: len(same)]])
+    places, holder = _ranges(start[again], n[again]), np.repeat(doc[again], n[again])
+    order = np.lexsort((places, window[places], holder))
+    equal = (np.diff(holder[order]) == 0) & (np.diff(window[places[order]]) == 0)
+    later = np.sort(order[1:][equal])
+    run, long = _runs(places[later], holder[later])
+    later = later[run]
+    none = np.zeros(len(run), np.uint64)
+    columns = zip((doc, key, whole, start, n), (holder[later], none, none, places[later], long))
+    doc, key, whole, start, n = (np.concatenate(pair) for pair in columns)
+    return doc, key, whole, start - begin[doc], n, np.arange(len(doc)) >= len(doc) - len(run)
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``anchor``, ``unit`` (hash of its bytes), ``start`` and ``n`` windows."""
+    """``doc_id``, ``digest`` (of the text), ``anchor``, ``unit`` (hash of its bytes),
+    ``start`` and ``n`` windows. Rows without an anchor are repeats within a document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                window, anchor = hashes(text.as_py().encode())
-                start, n = _units(anchor)
-                whole = _joined(_joined(window[start], window[start + n - 1]), n.astype(np.uint64))
-                columns = anchor[start].view(np.int64), whole.astype(np.uint32).view(np.int32), start, n.astype(np.int32)
+            data, begin = _bytes(batch["text"])
+            low = 0
+            while low < len(batch):
+                high = max(low + 1, int(np.searchsorted(begin, begin[low] + BLOCK, "right")) - 1)
+                own = begin[low : high + 1]
+                doc, anchor, unit, start, n, within = _units(data[own[0] : own[-1]], own - own[0])
+                rows = pa.array(doc + low)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()] * len(start), pa.int64()), *map(pa.array, columns)], ["doc_id", "anchor", "unit", "start", "n"]
+                    [
+                        batch["doc_id"].take(rows),
+                        batch["digest"].take(rows),
+                        pa.array(anchor.view(np.int64), mask=within),
+                        pa.array(unit.view(np.int64)),
+                        pa.array(start),
+                        pa.array(n.astype(np.int32)),
+                    ],
+                    ["doc_id", "digest", "anchor", "unit", "start", "n"],
                 )
+                low = high
 
-    return tables.texts(docs).mapInArrow(run, "doc_id long, anchor long, unit int, start long, n int")
+    return _identified(docs).mapInArrow(run, "doc_id long, digest long, anchor long, unit long, start long, n int")
 
 
-def _single_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id``, ``anchor``, ``window`` and ``start`` of all windows of the units at ``places``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["units"]):
-                window, anchor = hashes(text.as_py().encode())
-                at = np.concatenate([np.arange(x["start"], x["start"] + x["n"]) for x in own.as_py()])
-                columns = anchor[at].view(np.int64), window[at].view(np.int64), at
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()] * len(at), pa.int64()), *map(pa.array, columns)], ["doc_id", "anchor", "window", "start"]
-                )
+def _identified(docs: DataFrame) -> DataFrame:
+    """Texts with a digest, which tells apart texts that share a doc_id."""
+    return tables.texts(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"), "text")
 
-    own = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("units"))
-    return tables.texts(docs).join(own, "doc_id").mapInArrow(run, "doc_id long, anchor long, window long, start long")
+
+def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Each text with the list of its ``places``."""
+    columns = [name for name in places.columns if name not in ("doc_id", "digest")]
+    own = places.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of")).agg(F.collect_list(F.struct(*columns)).alias("places"))
+    return _identified(docs).join(own, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), how).drop("id", "of")
+
+
+def _strings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The bytes of the units at ``places``, with the sort group of each."""
+    found = _with_places(docs, places, "inner").select("doc_id", "digest", F.encode("text", "UTF-8").alias("bytes"), F.explode("places").alias("place"))
+    return found.select(
+        "doc_id", "digest", "place.*", F.substring("bytes", F.col("place.start").cast("int") + 1, F.col("place.n") + LENGTH - 1).alias("bytes")
+    )
 
 
-def repeated_elsewhere(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``n`` of runs of windows that smaller doc_ids hold too."""
+def _sorted_group(table: pa.Table) -> pa.Table:
+    """Runs of windows of a sort group that a smaller doc_id of the group holds too, and
+    the windows first held here, as ``string``, if other groups can hold them."""
+    table = table.combine_chunks()
+    data, begin = _bytes(table["bytes"].combine_chunks() if table["bytes"].num_chunks != 1 else table["bytes"].chunk(0))
+    n = table["n"].to_numpy().astype(np.int64)
+    at, row = _ranges(begin[:-1], n), np.repeat(np.arange(len(n)), n)
+    ranks = suffixes.ranks(data, at, LENGTH)
+    doc = table["doc_id"].to_numpy()[row]
+    least = np.full(len(at), np.iinfo(np.int64).max)
+    np.minimum.at(least, ranks, doc)
+    later = np.flatnonzero(doc > least[ranks])
+    first, long = _runs(at[later], row[later])
+    later = later[first]
+    split = np.flatnonzero((doc == least[ranks]) & table["split"].to_numpy()[row])
+    strings = [None] * len(later) + [data[x : x + LENGTH].tobytes() for x in at[split]]
+    which = np.concatenate([later, split])
+    rows = pa.array(row[which])
+    start = table["start"].to_numpy()[row[which]] + at[which] - begin[row[which]]
+    count = np.append(long, np.ones(len(split), np.int64)).astype(np.int32)
+    columns = table["doc_id"].take(rows), table["digest"].take(rows), pa.array(start), pa.array(count), pa.array(strings, pa.binary())
+    return pa.table(columns, ["doc_id", "digest", "start", "n", "string"])
+
+
+def _sorted_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Runs of windows of ``places`` that smaller doc_ids hold too. An anchor with more
+    units than a group takes is dealt over several; their windows meet once more."""
+    groups = places.count() // GROUP + 1
+    share = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("kinds") / GROUP))
+    places = places.select(
+        "doc_id", "digest", "start", "n", (F.col("kinds") > GROUP).alias("split"), F.pmod(F.xxhash64("anchor", share), F.lit(groups)).alias("group")
+    )
+    found = _strings(docs, places).groupBy("group").applyInArrow(_sorted_group, "doc_id long, digest long, start long, n int, string binary")
+    found = tables.staged(found, "repeat-windows")
+    open_ = found.filter("string IS NOT NULL")
+    first = open_.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last")
+    later = open_.join(first, "string").filter("doc_id > first")
+    columns = "doc_id", "digest", "start", "n"
+    return found.filter("string IS NULL").select(*columns).union(later.select(*columns))
+
+
+def repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``digest``, ``start`` and ``n`` of all runs of windows that start earlier."""
+    columns = "doc_id", "digest", "start", "n"
     found = tables.staged(units(docs), "repeat-units")
-    shared = (
-        found.groupBy("anchor")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("unit") != F.max("unit")).alias("mixed"))
-        .filter("low != high")
-        .select("anchor", "mixed")
+    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("anchor IS NOT NULL AND low != high")
+    shared = tables.staged(found.join(tables.staged(shared.select("anchor"), "repeat-anchors"), "anchor"), "repeat-shared-units")
+    first = shared.groupBy("anchor", "unit").agg(F.min("doc_id").alias("first"))
+    kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    settled = tables.staged(shared.join(first, ["anchor", "unit"]).join(kinds, "anchor"), "repeat-first-units")
+    return (
+        found.filter("anchor IS NULL").select(*columns)
+        .union(settled.filter("doc_id > first").select(*columns))
+        .union(_sorted_windows(docs, settled.filter("doc_id = first AND kinds > 1")))
     )
-    found = tables.staged(found.join(shared, "anchor"), "repeat-shared-units")
-    first = found.groupBy("anchor", "unit").agg(F.min("doc_id").alias("first"))
-    found = tables.staged(found.join(first, ["anchor", "unit"]), "repeat-first-units")
-    whole = found.filter("doc_id > first").select("doc_id", "start", "n")
-    windows = tables.staged(_single_windows(docs, found.filter("doc_id = first AND mixed")), "repeat-windows")
-    first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last")
-    single = windows.join(first, ["anchor", "window"]).filter("doc_id > first").select("doc_id", "start", F.lit(1).alias("n"))
-    return whole.union(single)
-
-
-def spans(data: bytes, elsewhere: list[dict]) -> np.ndarray:
-    """Start and stop of each run of bytes to remove: those of windows in ``elsewhere``
-    and of windows that start earlier in ``data``."""
-    window, _ = hashes(data)
-    again = np.ones(len(window), bool)
-    again[np.unique(window, return_index=True)[1]] = False
-    for run in elsewhere:
-        again[run["start"] : run["start"] + run["n"]] = True
-    edge = np.zeros(len(data) + 1, np.int64)
-    np.add.at(edge, np.flatnonzero(again), 1)
-    np.add.at(edge, np.flatnonzero(again) + LENGTH, -1)
-    gone = np.concatenate([[0], np.cumsum(edge)[:-1] > 0, [0]]).astype(np.int8)
-    return np.flatnonzero(np.diff(gone)).reshape(-1, 2)
+
+
+def spans(size: int, runs: list[dict]) -> list[list[int]]:
+    """Start and stop of each maximal run of bytes that the windows of ``runs`` cover."""
+    found: list[list[int]] = []
+    for start, n in sorted((run["start"], run["n"]) for run in runs):
+        stop = min(start + n + LENGTH - 1, size)
+        if found and start <= found[-1][1]:
+            found[-1][1] = max(found[-1][1], stop)
+        else:
+            found.append([start, stop])
+    return found
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (start and stop in bytes) and the
     bytes ``kept`` of each document. Texts under ``LENGTH`` bytes, empty and null ones
-    lose nothing; a cut can fall within a character, so ``kept`` is binary."""
-    runs = repeated_elsewhere(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-
+    lose nothing, nor do rows without a doc_id lose what other rows hold. A cut can fall
+    within a character, so ``kept`` is binary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, own in zip(batch["text"], batch["runs"]):
+            for text, own in zip(batch["text"], batch["places"]):
                 data = text.as_py().encode()
-                gone = spans(data, own.as_py() or [])
-                inner = [0, *gone.ravel().tolist(), len(data)]
-                rows.append((len(data), gone.tolist(), b"".join(data[a:b] for a, b in zip(inner[::2], inner[1::2]))))
+                gone = spans(len(data), own.as_py() or [])
+                inner = [0, *(x for span in gone for x in span), len(data)]
+                rows.append((len(data), gone, b"".join(data[a:b] for a, b in zip(inner[::2], inner[1::2]))))
             columns = list(zip(*rows)) or [[]] * 3
             kinds = pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array(x, kind) for x, kind in zip(columns, kinds))], ["doc_id", "n_bytes", "spans", "kept"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return tables.texts(docs).join(runs, "doc_id", "left").mapInArrow(run, f"doc_id {kind}, n_bytes long, spans array<array<long>>, kept binary")
+    return _with_places(docs, repeats(docs), "left").mapInArrow(run, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 
 
 def removed_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

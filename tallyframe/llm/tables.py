@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import scratch_dir
 
+#: Makes Spark remove the shuffle files of a query when it ends. What is written is read
+#: from the written files from then on, so nothing needs them.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
@@ -14,9 +18,15 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     The result no longer depends on the executors or the stages that made it,
     and its size is known to the optimizer.
     """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.llm import components, exact, repeats, simhash
+from tallyframe.llm import components, exact, repeats, simhash, suffixes
 
 SCHEMA = "doc_id long, text string, source string, keep_id int"
 
@@ -100,13 +101,33 @@ def test_repeated_strings_equal_brute_force(docs, rows):
         assert bytes(got[i].kept) == bytes(x for at, x in enumerate(data) if at not in gone)
 
 
+def test_frequent_units_are_split_over_groups(docs, monkeypatch):
+    few = docs.filter("length(text) < 9000 OR text IS NULL")
+    edges = few.union(few.selectExpr("doc_id + 100", "concat(doc_id, 'new', text, doc_id)", "source", "keep_id"))
+    result = lambda: sorted((r.doc_id, r.spans) for r in repeats.without_repeats(edges).collect())
+    whole = result()
+    monkeypatch.setattr(repeats, "GROUP", 2)
+    assert result() == whole
+
+
 def test_pieces_of_a_long_text_hash_as_the_whole(monkeypatch):
-    data = random.Random(1).randbytes(5000)
+    data = np.frombuffer(random.Random(1).randbytes(5000), np.uint8)
     whole = repeats.hashes(data)
     monkeypatch.setattr(repeats, "PIECE", 700)
     assert all((a == b).all() for a, b in zip(whole, repeats.hashes(data)))
 
 
+@pytest.mark.parametrize("letters", (1, 2, 200))
+def test_ranks_of_strings(letters):
+    dice = random.Random(letters)
+    part = bytes(dice.randrange(letters) for _ in range(300))
+    data = part + b"x" + part + bytes(dice.randrange(letters) for _ in range(300)) + part[50:]
+    strings = [data[at : at + 100] for at in range(len(data) - 99)]
+    ordered = sorted(strings)
+    got = suffixes.ranks(np.frombuffer(data, np.uint8), np.arange(len(strings)), 100)
+    assert got.tolist() == [ordered.index(x) for x in strings]
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     assert exact.copy_groups(none).count() == 0
