@@ -4,7 +4,7 @@ A string of ``LENGTH`` bytes (a window) is repeated if it also starts earlier: i
 smaller doc_id, or before it in the same document. Sorting every window of a corpus would
 move each of its bytes a hundred times, so only windows that can recur are sorted. Every
 window is tied to the least hash among the ``GRAM``-byte strings in it, its anchor; equal
-windows have equal anchors. Neighbouring windows with one anchor form a unit. Units whose
+windows have equal anchors. Neighbouring windows with an anchor in one place form a unit. Units whose
 anchor is found in one document only are done with. Equal units, as inside a repeated
 passage, are settled by a minimum aggregate, which combines before the shuffle however
 often a passage recurs. The rest, at the edges of passages, go through the deep-shallow
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from tallyframe.llm import suffixes, tables
 
 LENGTH, GRAM = 100, 32
-#: Most windows of a unit; its first and last window then hold all of its bytes.
-UNIT = 64
 #: Bytes hashed at a time, so that the arrays stay in a processor's cache, and bytes of
 #: documents whose hashes are held together.
 PIECE, BLOCK = 1 << 15, 1 << 20
@@ -48,7 +46,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and anchor of every window that starts in ``data``: differences of the running
-    sum of a polynomial whose terms are eight bytes each."""
+    sum of a polynomial whose terms are eight bytes each. The last 16 bits of an anchor are
+    its place, so that a phrase repeated back to back has an anchor for each time."""
     n = max(len(data) - LENGTH + 1, 0)
     window, anchor = np.empty(n, np.uint64), np.empty(n, np.uint64)
     reach = LENGTH - GRAM + 1
@@ -59,6 +58,7 @@ def hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own, grams = len(part) - LENGTH + 1, len(part) - GRAM + 1
         window[low : low + own] = _mixed((sums[LENGTH - 7 :][:own] - sums[:own]) * _DOWN[:own])
         least, span = _mixed((sums[GRAM - 7 :][:grams] - sums[:grams]) * _DOWN[:grams]), 1
+        least = (least & ~np.uint64(0xFFFF)) | np.arange(grams, dtype=np.uint64)
         while 2 * span <= reach:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
@@ -93,12 +93,9 @@ def _units(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
     size = np.maximum(np.diff(begin) - LENGTH + 1, 0)
     at, owner = _ranges(begin[:-1], size), np.repeat(np.arange(len(size)), size)
     own = anchor[at]
-    cut = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (owner[1:] != owner[:-1]))[: len(at)])
-    length = np.diff(np.append(cut, len(at)))
-    pieces = -(-length // UNIT)
-    first = np.repeat(cut, pieces) + UNIT * _ranges(np.zeros(len(cut), np.int64), pieces)
+    first = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (owner[1:] != owner[:-1]))[: len(at)])
     n = np.diff(np.append(first, len(at)))
-    doc, start, key = owner[first], at[first], own[first]
+    doc, start, key = owner[first], at[first], own[first] >> np.uint64(16)
     whole = _mixed(window[start] * np.uint64(_STEP) + window[start + n - 1] + n.astype(np.uint64))
 
     order = np.lexsort((key, doc))
