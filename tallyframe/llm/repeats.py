@@ -210,7 +210,9 @@ def repeats(docs: DataFrame) -> DataFrame:
     shared = tables.staged(found.join(tables.staged(shared.select("anchor"), "repeat-anchors"), "anchor"), "repeat-shared-units")
     first = shared.groupBy("anchor", "unit").agg(F.min("doc_id").alias("first"))
     kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    settled = tables.staged(shared.join(first, ["anchor", "unit"]).join(kinds, "anchor"), "repeat-first-units")
+    # Written tables are joined as they are, so that Spark can split a frequent unit.
+    first = tables.staged(first.join(kinds, "anchor"), "repeat-first-units")
+    settled = tables.staged(shared.join(first, ["anchor", "unit"]), "repeat-settled-units")
     return (
         found.filter("anchor IS NULL").select(*columns)
         .union(settled.filter("doc_id > first").select(*columns))
