@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from tallyframe.operators.population import join_population, with_rates
 from tallyframe.operators.series import days_since_first, running_total
 from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, PROVINCE_SERIES_COLUMNS, placed, province_series
 from tallyframe.plans.population import build_province_population
-from tallyframe.session import kept_dir, new_run_id
+from tallyframe.session import kept_dir
 from tallyframe.sources.store import KeyedTable
 from tallyframe.sources.tables import Tables, table_path
 
@@ -75,16 +75,24 @@ def _latest_loaded(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(rows, keys, ["loaded_at"])
 
 
+def _identity() -> Column:
+    """Name, size and time of the file that a row was read from."""
+    return F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+
+
+def _files(lines: DataFrame) -> set[str]:
+    return {r[0] for r in lines.select(_identity()).distinct().collect()}
+
+
 def refresh(table: KeyedTable, path: str) -> int:
     """Merge the files of the line list at ``path`` that the table hasn't merged yet, and
     return their number. A file is known by its name, size and time, so loads may arrive
     in any order, and a run after a stop takes up what is missing."""
     lines = table.spark.read.parquet(path)
-    identity = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
-    files = {r[0] for r in lines.select(identity).distinct().collect()}
+    files = _files(lines)
     new = sorted(files - table.loads())
     if new:
-        table.merge(lines if len(new) == len(files) else lines.filter(identity.isin(new)), new)
+        table.merge(lines if len(new) == len(files) else lines.filter(_identity().isin(new)), new)
     return len(new)
 
 
@@ -211,6 +219,10 @@ class IncrementalProvinceSeries:
         """The greatest ``loaded_at`` of all rows counted so far."""
         return self.counts.read().agg(F.max("loaded_at")).first()[0]
 
+    def _counted(self) -> DataFrame:
+        """The daily counts, without days whose rows were all taken back."""
+        return self.counts.read().filter("count != 0")
+
     def catch_up(self) -> None:
         """Give the provinces of loads that the series lacks a new version."""
         done = self.series.loads()
@@ -218,7 +230,7 @@ class IncrementalProvinceSeries:
             if commit.compacted or done.issuperset(commit.loads):
                 continue
             touched = self.counts.read_commit(commit).select("province").distinct()
-            counts = self.counts.read().drop("loaded_at").join(touched, "province", "left_semi")
+            counts = self._counted().drop("loaded_at").join(touched, "province", "left_semi")
             s = days_since_first(running_total(counts, "province"), "province")
             s = with_rates(join_population(s, self.pops, "province")).withColumn("date_str", F.date_format("date", "yyyy-MM-dd"))
             self.series.merge(s.withColumn("version", F.lit(commit.version)), commit.loads)
@@ -226,12 +238,38 @@ class IncrementalProvinceSeries:
     def apply(self, load: DataFrame, name: str) -> None:
         """Add one load of line-list rows, known as ``name``. One that was added before
         changes nothing."""
-        rows = placed(load, CASE_DATE, keep=("loaded_at",)).withColumn("count", F.lit(1))
-        self.counts.merge(rows, [name])
+        self.counts.merge(self._rows(load), [name])
+        self.catch_up()
+
+    @staticmethod
+    def _rows(load: DataFrame) -> DataFrame:
+        return placed(load, CASE_DATE, keep=("loaded_at",)).withColumn("count", F.lit(1)).select(*COUNT_SCHEMA.fieldNames())
+
+    def refresh(self, lines: DataFrame) -> None:
+        """Add the files of ``lines`` that aren't counted yet as one load, whatever the
+        ``loaded_at`` of their rows.
+
+        Where a counted file has changed or is gone, its rows can't be told from others
+        in the counts. One merge then takes all counts back and counts every file anew,
+        under the next turn's number, which stands before the names of its files."""
         self.catch_up()
+        known = [load.split("|", 1) for load in self.counts.loads()]
+        turn = max((int(number) for number, _ in known), default=0)
+        counted = {file for number, file in known if int(number) == turn}
+        files = _files(lines)
+        if counted <= files:
+            new = sorted(files - counted)
+            rows = self._rows(lines.filter(_identity().isin(new)) if counted else lines)
+        else:
+            turn, new = turn + 1, sorted(files)
+            rows = self._rows(lines).union(self.counts.read().withColumn("count", -F.col("count")))
+        if new:
+            self.counts.merge(rows, [f"{turn}|{file}" for file in new])
+            self.catch_up()
 
     def read(self) -> DataFrame:
-        return self.series.read().select(*PROVINCE_SERIES_COLUMNS)
+        present = self._counted().select("province").distinct()
+        return self.series.read().join(present, "province", "left_semi").select(*PROVINCE_SERIES_COLUMNS)
 
 
 def load_boundaries(lines: DataFrame, n_loads: int) -> list[datetime.datetime]:
@@ -245,20 +283,12 @@ def load_boundaries(lines: DataFrame, n_loads: int) -> list[datetime.datetime]:
     return [datetime.datetime.fromtimestamp(c / 1e6, tz=datetime.timezone.utc) for c in cuts]
 
 
-def incremental_series_refresh(spark: SparkSession, base_dir: str, n_loads: int = 4) -> DataFrame:
-    """Take the case line list's rows loaded since the last run through the kept series,
-    as loads in the order of ``loaded_at``, and return the series, which equals a full
-    rebuild."""
+def incremental_series_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take the case line list's files that came since the last run through the kept
+    series, and return the series, which equals a full rebuild."""
     t = Tables(spark, base_dir)
-    root = kept_dir(spark, "province_series", table_path(base_dir, "case_lines"))
+    # Not "province_series": tables of that name know their loads by time, not by file.
+    root = kept_dir(spark, "province_series_by_file", table_path(base_dir, "case_lines"))
     state = IncrementalProvinceSeries(spark, root, build_province_population(t.population_pages))
-    state.catch_up()
-    lower = state.watermark()
-    lines = t.case_lines if lower is None else t.case_lines.filter(F.col("loaded_at") > F.lit(lower))
-    for cut in [] if lines.isEmpty() else load_boundaries(lines, n_loads) + [None]:
-        load = lines if lower is None else lines.filter(F.col("loaded_at") > F.lit(lower))
-        if cut is not None:
-            load = load.filter(F.col("loaded_at") <= F.lit(cut))
-        state.apply(load, f"{lower} to {cut or new_run_id()}")
-        lower = cut
+    state.refresh(t.case_lines)
     return state.read()

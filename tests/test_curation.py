@@ -107,6 +107,22 @@ def test_incremental_series_matches_full_rebuild_across_a_restart(spark, sf0001)
     assert _same(resumed.read(), full)
 
 
+def test_incremental_series_counts_late_and_replaced_files(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
+    pages = spark.read.parquet(f"{sf0001}/population_pages.parquet")
+    base = _folder()
+    pages.write.parquet(f"{base}/population_pages.parquet")
+    early, late = _halves(lines)
+    some = lines.filter("province != 'Highmere'")
+    # Older rows land after newer ones; then the table is replaced by one without a province.
+    for rows, mode, whole in ((late, "append", late), (early, "append", lines), (some, "overwrite", some)):
+        rows.coalesce(1).write.mode(mode).parquet(f"{base}/case_lines.parquet")
+        spark.catalog.refreshByPath(f"{base}/case_lines.parquet")
+        full = line_lists.province_series(line_lists.placed(whole, "date_report"), build_province_population(pages)).series
+        for _ in range(2):
+            assert _same(curation.incremental_series_refresh(spark, base), full)
+
+
 def test_incremental_series_rewrites_only_touched_provinces(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
     pops = build_province_population(spark.read.parquet(f"{sf0001}/population_pages.parquet"))
