@@ -8,6 +8,7 @@ first wins, so the more exact ones stand first.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 #: Most words that a signature spans.
@@ -125,8 +126,20 @@ CC_ELEMENTS = {
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 
-def _rule(label: str, confidence: float, pattern: str, base: bool = False) -> Rule:
-    return Rule(pattern.split()[0].rstrip("?"), f"^(?:{pattern})(?= |$)", label, confidence, base)
+def _starts(pattern: str) -> list[str]:
+    """Words that a match can start with. Where the space after the first is optional, a
+    version can be joined to it ("gplv3"); a plural can be optional too."""
+    first, _, rest = pattern.partition(" ")
+    if first.endswith("?"):
+        return [first[:-1], first[:-2]]
+    if rest.startswith("?"):
+        major = re.search(r"\d", rest).group()
+        return [first, *(first + end for end in (major, f"v{major}", "v", "version"))]
+    return [first]
+
+
+def _rules(label: str, confidence: float, pattern: str, base: bool = False) -> list[Rule]:
+    return [Rule(start, f"^(?:{pattern})(?= |$)", label, confidence, base) for start in _starts(pattern)]
 
 
 def rules() -> list[Rule]:
@@ -134,18 +147,19 @@ def rules() -> list[Rule]:
     found = []
     for line in VERSIONED.strip().splitlines():
         label, confidence, versions, pattern = line.split(" ", 3)
-        for version in versions.split(","):
+        # "2 1" also starts like version 2, so whole versions are tried last.
+        for version in sorted(versions.split(","), key=lambda version: version.endswith(".0")):
             major, minor = version.split(".")
             digits = f"{major} {minor}" if minor != "0" else f"{major}(?: 0)?"
-            found.append(_rule(f"{label}-{version}", float(confidence), pattern.replace("{v}", digits)))
+            found.extend(_rules(f"{label}-{version}", float(confidence), pattern.replace("{v}", digits)))
     for elements, (short, full) in CC_ELEMENTS.items():
         for version in (*CC_VERSIONS, None):
             ends = f"(?: international| unported)? {version.replace('.', ' ')}" if version else ""
             label = f"cc-{elements}" + (f"-{version}" if version else "")
-            found.append(_rule(label, 0.95 if version else 0.8, f"cc {short}{ends}"))
-            found.append(_rule(label, 0.95 if version else 0.8, f"creative commons {full}{ends}"))
+            found.extend(_rules(label, 0.95 if version else 0.8, f"cc {short}{ends}"))
+            found.extend(_rules(label, 0.95 if version else 0.8, f"creative commons {full}{ends}"))
     for line in (NAMED + UNVERSIONED).strip().splitlines():
         if line:
             label, confidence, pattern = line.split(" ", 2)
-            found.append(_rule(label, float(confidence), pattern))
-    return [_rule(label, 0.5, phrase, base=True) for phrase, label in BASE.items()] + found
+            found.extend(_rules(label, float(confidence), pattern))
+    return [rule for phrase, label in BASE.items() for rule in _rules(label, 0.5, phrase, base=True)] + found

@@ -50,6 +50,21 @@ def test_licence_notices(spark):
     assert got[6][1] == 0 and got[7][:2] == (5000, 0)
 
 
+def test_licence_names_joined_to_their_version(spark):
+    expected = {
+        "Licensed under GPLv3": "gpl-3.0",
+        "GPL2 or later": "gpl-2.0",
+        "under the LGPLv2.1": "lgpl-2.1",
+        "LGPL 2.1": "lgpl-2.1",
+        "LGPLv3+": "lgpl-3.0",
+        "(AGPLv3)": "agpl-3.0",
+        "Redistribution in binary form must reproduce the above copyright notice": "bsd-2-clause",
+    }
+    rows = licenses.summary(licenses.detections(_docs(spark, list(expected)))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(expected.values())
+    assert all(r.score >= 0.8 for r in rows)
+
+
 def _held_out_accuracy(rows) -> float:
     known = [r for r in rows if r.held_out and r.label is not None]
     return sum(r.predicted == r.label for r in known) / len(known)
