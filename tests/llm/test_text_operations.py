@@ -162,3 +162,23 @@ def test_main_text_with_declared_and_learned_parts(spark):
     assert got[1] == got[2] == "" and got[3] == "no markup &am"
     assert [got[10 + i] for i in range(6)] == [f"Text {i}\n\nmore" for i in range(6)]
     assert got[20] == "Home News\n\nText 0\n\nmore\n\nSame everywhere"
+
+
+def test_repeated_text_with_a_changing_word_is_cut(spark):
+    # Made up for the test: a site that marks no parts, with a name, a count and a layout that change.
+    dice = random.Random(4)
+    prose = lambda: " ".join(dice.choice("aba ceci dodo efi guna hilo jaro kem".split()) for _ in range(30))
+    bodies = [[prose() for _ in range(1 + i % 3)] for i in range(12)]
+    page = (
+        "<div class=w-1/2><div class=top><p>Signed in as user{0}, you have {0} new messages</p></div></div>"
+        "<div class=outer><div class=body>{1}</div><div>Page seen {0} times since the first of May</div></div>"
+        "<div class=rows>{2}</div>"
+    )
+    # The rows say the same on every page, but their layout differs.
+    nested = lambda i: "".join(f"<div class=k{i}-{k}>same</div>" for k in range(2))
+    pages = [(i, "http://d.example/", page.format(i, "".join(f"<p>{x}</p>" for x in body), nested(i))) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in article.extract(table).collect()}
+    assert got == {i: "\n\n".join([*body, "same", "same"]) for i, body in enumerate(bodies)}
+    tree = {r.branch: r.importance for r in article.importance(table).collect()}
+    assert tree["/div.rows"] == 1 and tree["/div.w-1|2"] < 0.5 < tree["/div.outer"]
