@@ -73,7 +73,8 @@ def _signed(value: int) -> int:
 
 def links(nodes: DataFrame, radius: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that join all ``nodes`` (``node``, distinct ``fingerprint``)
-    within ``radius`` (0 to 2) bits of each other.
+    within ``radius`` bits of each other. The radius is 0 or 2; another raises an error,
+    as pairs that single changed bits join are two bits apart at most.
 
     In each mask's table only fingerprints that share their masked bits go on. They
     can differ in the other positions alone. Two of them are within two bits exactly
@@ -81,6 +82,8 @@ def links(nodes: DataFrame, radius: int = 2) -> DataFrame:
     smallest node that has such a variant in common with it. At most 65 fingerprints
     have one variant in common; no group is expanded into pairs.
     """
+    if radius not in (0, 2):
+        raise ValueError(f"radius must be 0 or 2, not {radius}")
     found = []
     for mask in covering_masks(radius):
         key = F.col("fingerprint").bitwiseAND(F.lit(_signed(mask)))

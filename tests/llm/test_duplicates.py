@@ -70,6 +70,12 @@ def test_near_groups_equal_brute_force(spark):
     assert got == group
 
 
+@pytest.mark.parametrize("radius", (1, 3))
+def test_radius_that_links_cannot_meet_is_refused(spark, radius):
+    with pytest.raises(ValueError, match="radius"):
+        simhash.links(spark.createDataFrame([(1, 0), (2, 7)], "node long, fingerprint long"), radius)
+
+
 def test_fingerprint_of_short_and_empty_texts(docs, rows):
     import xxhash
 
