@@ -62,8 +62,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` less every document whose text equals that of a smaller doc_id."""
-    dropped = copy_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return tables.without(docs, copy_groups(tables.told_apart(docs)).filter(~F.col("kept")))
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

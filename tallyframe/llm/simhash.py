@@ -115,9 +115,8 @@ def near_groups(found: DataFrame, radius: int = 2) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with the smallest doc_id of each near-duplicate group alone."""
-    found = near_groups(tables.staged(fingerprints(docs, shingle), "simhash"), radius)
-    dropped = found.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = near_groups(tables.staged(fingerprints(tables.told_apart(docs), shingle), "simhash"), radius)
+    return tables.without(docs, found.filter("doc_id != component_id"))
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,5 +34,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each row, with a hash of the text as part of ``doc_id``:
+    different texts that share an id are then documents of their own."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less those in ``dropped``, whose ``doc_id`` is that of :func:`told_apart`."""
+    gone = dropped.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_hash").alias("_hash"))
+    return docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_hash"]), "left_anti")
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -42,6 +42,13 @@ def test_exact_copies(docs, rows):
     assert exact.without_copies(docs).count() == len(set(norm.values()))
 
 
+def test_unique_text_stays_when_its_id_also_names_a_copy(spark):
+    rows = [(1, "one text of some words"), (2, "one text of some words"), (2, "quite another thing here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for kept in (exact.without_copies(docs), simhash.without_near_copies(docs)):
+        assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_masks_cover_every_pair_of_positions():
     for radius in (0, 1, 2):
         masks = simhash.covering_masks(radius)
