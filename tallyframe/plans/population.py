@@ -111,7 +111,8 @@ def province_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def html_table_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every table cell of every fetched page, spans expanded."""
+    """Every table cell of every fetched page, spans expanded. A cell covers 1,000
+    columns at most, as the HTML standard has it, and rows to the table's end."""
     cells = table_cells(Tables(spark, base_dir).population_pages)
     return cells.select("page_id", "table_idx", "row_idx", "col_idx", "is_header", "text")
 

@@ -38,9 +38,10 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 
-# Limits from the HTML standard for span attributes.
+# By the HTML standard a cell covers 1,000 columns at most, whatever its attribute says.
 _MAX_COLSPAN = 1000
-_MAX_ROWSPAN = 65534
+# Rows are bounded by the table's own.
+_MAX_ROWSPAN = sys.maxsize
 
 
 def _span(value: str | None, limit: int, zero_means_rest: bool) -> int:

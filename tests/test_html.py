@@ -35,6 +35,12 @@ def test_spans_expand_to_every_position():
     assert max(r for (t, r, c) in cells if t == 1) == 4
 
 
+def test_row_span_reaches_the_end_of_a_long_table():
+    for span in (0, 70_000):
+        html = f"<table><tr><td rowspan={span}>all</td></tr>" + "<tr></tr>" * 69_999 + "</table>"
+        assert sum(text == "all" for *_, text in page_cells(1, html)) == 70_000
+
+
 def _pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string, fetched_at timestamp")
 
