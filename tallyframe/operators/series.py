@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import days_between, iso_date_str
@@ -90,3 +90,16 @@ def counted_series(df: DataFrame, entity: str | Sequence[str], date: str = "date
     counted = daily_counts(df, entity, date)
     counted = running_total(counted, entity, date)
     return days_since_first(counted, entity, date)
+
+
+def carried_forward(df: DataFrame, keys: str | Sequence[str], axis: str = "date", last: Column | None = None) -> DataFrame:
+    """One row for each step of ``axis`` (a date or a whole number) from a key's first row
+    on: the values of its latest row up to then. A key ends with its own last row, or at
+    ``last`` where that is later.
+
+    Rows must be one per key and step. Each is repeated up to the next, so no calendar
+    is joined, and the result is bounded by keys x steps."""
+    following = F.lead(axis).over(Window.partitionBy(*_keys(keys)).orderBy(axis))
+    end = F.coalesce(following - 1, F.col(axis) if last is None else F.greatest(axis, last))
+    spread = df.withColumn("_end", end).withColumn("_step", F.explode(F.sequence(axis, "_end")))
+    return spread.withColumn(axis, F.col("_step")).select(*df.columns)

@@ -106,14 +106,19 @@ def age_series_from_counts(counted: DataFrame) -> DataFrame:
     return counted.withColumn("date_str", iso_date_str("date")).select(*AGE_SERIES_COLUMNS)
 
 
-def region_series(lines: DataFrame, regions: DataFrame, date_col: str = CASE_DATE) -> SeriesResult:
-    """Daily counts per health region with rates from the region table."""
+def region_daily_counts(lines: DataFrame, date_col: str = CASE_DATE) -> DataFrame:
+    """Rows counted per ``health_region`` and ``date``, those without either left out."""
     rows = lines.select("health_region", strict_dmy_date(date_col).alias("date")).filter(
         F.col("date").isNotNull()
         & F.col("health_region").isNotNull()
         & (F.col("health_region") != F.lit("Not Reported"))
     )
-    counted = counted_series(rows, "health_region")
+    return daily_counts(rows, "health_region")
+
+
+def region_series(lines: DataFrame, regions: DataFrame, date_col: str = CASE_DATE) -> SeriesResult:
+    """Daily counts per health region with rates from the region table."""
+    counted = days_since_first(running_total(region_daily_counts(lines, date_col), "health_region"), "health_region")
     pops = region_population(regions)
     unmatched = unmatched_entities(counted, pops, "health_region")
     joined = with_rates(join_population(counted, pops, "health_region"))

@@ -11,6 +11,7 @@ series, bounded by the number of days, not by the number of cases.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,11 @@ from pyspark.sql import types as T
 from tallyframe.functions.bands import BAND_LABELS, NOT_AVAILABLE, age_band
 from tallyframe.functions.dates import days_between, utc_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
+from tallyframe.operators.series import daily_counts
 from tallyframe.plans import line_lists, world
 from tallyframe.plans.curation import CASE_COLUMNS, latest_versions
 from tallyframe.plans.line_lists import CASE_DATE, placed
+from tallyframe.plans.reported import staged
 from tallyframe.session import scratch_dir
 from tallyframe.sources.tables import Tables
 
@@ -202,6 +205,47 @@ def case_forecast(spark: SparkSession, base_dir: str, fit_days: int = FIT_DAYS,
     )
 
 
+#: Cases that a weekly total is steadied by before two weeks are compared, the part of
+#: the weekly growth that is carried on, and for how many weeks at most.
+STEADY, CARRIED, LONGEST = 100, 0.5, 1.5
+
+
+def backtest(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecasts of ``daily`` (``province``, ``date``, ``count``) from the first day of every
+    month that has eight weeks of data before it and ``horizon`` days after, next to what
+    happened and to ``baseline``, the mean of the week before.
+
+    A forecast is that mean, grown as the last week did over the one before. Both weeks'
+    sums come from the days before the origin alone, for all origins in one aggregate;
+    the actual counts join afterwards, so they can't reach a forecast."""
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    months = pd.date_range(first + timedelta(56), last - timedelta(horizon - 1), freq="MS") if first else []
+    origins = F.array(*[F.lit(month.date()) for month in months]).cast("array<date>")
+    starts = daily.groupBy("province").agg(F.min("date").alias("_first")).select("province", "_first", F.explode(origins).alias("origin"))
+    starts = starts.filter(F.date_add("_first", FIT_DAYS) <= F.col("origin"))
+    near = F.filter(origins, lambda origin: (origin > F.col("date")) & (F.date_sub(origin, 14) <= F.col("date")))
+    before = daily.select("province", "count", "date", F.explode(near).alias("origin"))
+    in_week = F.date_sub("origin", 7) <= F.col("date")
+    sums = before.groupBy("province", "origin").agg(F.sum(F.when(in_week, F.col("count"))).alias("week"), F.sum(F.when(~in_week, F.col("count"))).alias("earlier"))
+    week, earlier = F.coalesce("week", F.lit(0)), F.coalesce("earlier", F.lit(0))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    grid = starts.join(sums, ["province", "origin"], "left").select(
+        "province", "origin", (week / 7.0).alias("baseline"), ((week + STEADY) / (earlier + STEADY)).alias("growth"), ahead
+    )
+    weeks = F.least(CARRIED * (F.col("horizon") + 3) / 7, F.lit(LONGEST))
+    dated = grid.withColumn("date", F.date_add("origin", F.col("horizon") - 1)).withColumn("forecast", F.col("baseline") * F.pow("growth", weeks))
+    actual = F.coalesce("count", F.lit(0)).cast("long").alias("actual")
+    return dated.join(daily.select("province", "date", "count"), ["province", "date"], "left").select(
+        "province", "origin", "date", "horizon", "forecast", actual, "baseline"
+    )
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fourteen-day forecasts from the start of every past month would have done."""
+    daily = daily_counts(placed(Tables(spark, base_dir).case_lines, CASE_DATE), "province")
+    return backtest(staged(spark, "province_daily_counts", daily))
+
+
 # ----------------------------------------------------------- growth curves
 
 CURVE_SCHEMA = T.StructType(

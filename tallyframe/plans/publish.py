@@ -147,6 +147,14 @@ def _write_series(store: DatasetStore, run_id: str, name: str, result: SeriesRes
     return written
 
 
+def publish_series(spark: SparkSession, run_id: str, name: str, result: SeriesResult) -> int:
+    """Write one series and its unmatched entities, make both current and return the rows."""
+    store = _store(spark)
+    entries = _write_series(store, run_id, name, result)
+    store.commit_all(entries)
+    return entries[0][-1]
+
+
 def publish(spark: SparkSession, base_dir: str, sides: tuple[str, ...] = ("world", "provinces")) -> list[Outcome]:
     """Build and write the datasets of the given sides, a few side by side; one outcome
     per dataset. All that a dataset needs is made within its own attempt, so one that

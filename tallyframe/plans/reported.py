@@ -25,6 +25,14 @@ def write_reports(spark: SparkSession, result: str, reports: dict[str, DataFrame
     store.commit_all([(name, run_id, store.write(name, df, "parquet", run_id), "parquet", None) for name, df in names.items()])
 
 
+def staged(spark: SparkSession, purpose: str, table: DataFrame) -> DataFrame:
+    """``table`` written to a folder of this run and read back, so that what is built
+    from it more than once is computed once."""
+    path = scratch_dir(spark, purpose)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def reported_series(
     spark: SparkSession, name: str, daily: DataFrame, build: Callable, set_aside: DataFrame | None = None
 ) -> DataFrame:
@@ -34,9 +42,7 @@ def reported_series(
     The daily table (entities x days) is written first, so the series and the report
     read the small table and the feed is scanned once.
     """
-    path = scratch_dir(spark, name)
-    daily.write.parquet(path)
-    result = build(spark.read.schema(daily.schema).parquet(path))
+    result = build(staged(spark, name, daily))
     reports = {"unmatched": result.unmatched} | ({} if set_aside is None else {"set_aside": set_aside})
     write_reports(spark, name, reports)
     return result.series

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +60,13 @@ def sheet_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stage_sheets(spark: SparkSession, grid: DataFrame, store: DatasetStore, run_id: str) -> list[Outcome]:
-    """Write each sheet except the skipped ones as its own CSV table with the
-    header's column names, and make it current. A sheet without a header row,
-    or whose write fails, is reported and the others go on."""
-    names = sheet_names(grid, SKIPPED_SHEETS)
+def stage_sheets(
+    spark: SparkSession, grid: DataFrame, store: DatasetStore, run_id: str, names: Sequence[str] | None = None
+) -> list[Outcome]:
+    """Write each sheet of ``names``, or all except the skipped ones, as its own
+    CSV table with the header's column names, and make it current. A sheet without
+    a header row, or whose write fails, is reported and the others go on."""
+    names = sheet_names(grid, SKIPPED_SHEETS) if names is None else names
     found = headers(grid)
     # Data rows of every sheet in one aggregate; equal to the rows written.
     counts = {

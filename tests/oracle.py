@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -18,6 +19,8 @@ TABLES = [
     "world_recovered",
     "sheet_grid",
     "population_pages",
+    "sheet_cases",
+    "sheet_deaths",
 ]
 
 
@@ -36,6 +39,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
     if hasattr(v, "isoformat") and not isinstance(v, str):
         try:
             return pd.Timestamp(v).tz_localize(None) if getattr(pd.Timestamp(v), "tzinfo", None) else pd.Timestamp(v)
