@@ -182,3 +182,27 @@ def test_repeated_text_with_a_changing_word_is_cut(spark):
     assert got == {i: "\n\n".join([*body, "same", "same"]) for i, body in enumerate(bodies)}
     tree = {r.branch: r.importance for r in article.importance(table).collect()}
     assert tree["/div.rows"] == 1 and tree["/div.w-1|2"] < 0.5 < tree["/div.outer"]
+
+
+def test_an_article_stays_whatever_its_wrappers_are_called():
+    text = "<h1>Title</h1><p>A long enough text of the article itself.</p>"
+    menu, advert = "<ul class=main-nav><li><a href=/>Home</a></ul>", "<div class=ad-box>Buy now</div>"
+    for wrapped in (
+        f"<article class='post category-social'>{text}{advert}</article>",
+        f"<div class='content with-sidebar'>{text}{advert}</div>",
+        f"<div class=no-sidebar><article>{text}</article></div>",
+        f"<form action=/><div>{text}{advert}</div></form>",
+        f"<div id=comments><main>{text}</main></div>",
+    ):
+        for page in (wrapped, menu + wrapped, f"{menu}{wrapped}<div id=comments>{'Nice. ' * 50}</div><form>Your name <input></form>"):
+            assert [block.text for block in article.Page(page).blocks] == ["Title", "A long enough text of the article itself."]
+
+
+def test_deep_pages_need_little_memory():
+    import tracemalloc
+
+    tracemalloc.start()
+    page = article.Page("<div class=x>" * 12_000 + "deep" + "</div>" * 12_000)
+    assert [block.text for block in page.blocks] == ["deep"] and page.blocks[0].branch.count("/") == article.DEEPEST
+    assert tracemalloc.get_traced_memory()[1] < 20e6
+    tracemalloc.stop()
