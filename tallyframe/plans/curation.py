@@ -2,27 +2,25 @@
 
 A line-list row is a version of a case (or death): a case number can arrive
 again as an exact copy or as a revision with a later ``loaded_at``. The
-curated list keeps one row per number, its latest version, in a table that
-each load merges into (``KeyedTable``) and that stays from run to run.
+curated list has one row per number, its latest version, over a table that
+keeps the rows of each load from run to run (``LoadTable``).
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.functions.dates import days_between, strict_dmy_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
 from tallyframe.operators.latest import distinct_rows, latest_per_key
-from tallyframe.operators.population import join_population, with_rates
-from tallyframe.operators.series import days_since_first, running_total
-from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, PROVINCE_SERIES_COLUMNS, placed, province_series
+from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, PROVINCE_SERIES_COLUMNS, placed, province_series, province_series_from_counts
 from tallyframe.plans.population import build_province_population
+from tallyframe.plans.reported import staged
 from tallyframe.session import kept_dir
-from tallyframe.sources.store import KeyedTable
+from tallyframe.sources.store import LoadTable
 from tallyframe.sources.tables import Tables, table_path
 
 CASE_COLUMNS = [
@@ -66,51 +64,37 @@ def latest_versions(lines: DataFrame, key: str, columns: list[str] | None = None
     return latest_per_key(lines, [key], ["loaded_at"])
 
 
-def curated_table(spark: SparkSession, root: str, key: str, schema: T.StructType) -> KeyedTable:
-    """The kept latest-version table of a line list, stored under ``root``."""
-    return KeyedTable(spark, root, keys=[key], schema=schema, combine=_latest_loaded)
-
-
-def _latest_loaded(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return latest_per_key(rows, keys, ["loaded_at"])
-
-
-def _identity() -> Column:
-    """Name, size and time of the file that a row was read from."""
-    return F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+def _file() -> Column:
+    """The load that a row belongs to: a hash of its file's name, size and time."""
+    known = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    return F.hex(F.xxhash64(known))
 
 
 def _files(lines: DataFrame) -> set[str]:
-    return {r[0] for r in lines.select(_identity()).distinct().collect()}
+    return {row[0] for row in lines.select(_file()).distinct().collect()}
 
 
-def refresh(table: KeyedTable, path: str) -> int:
-    """Merge the files of the line list at ``path`` that the table hasn't merged yet, and
-    return their number. A file is known by its name, size and time, so loads may arrive
-    in any order, and a run after a stop takes up what is missing."""
-    lines = table.spark.read.parquet(path)
-    files = _files(lines)
-    new = sorted(files - table.loads())
+def refresh(table: LoadTable, lines: DataFrame) -> int:
+    """Add the files of ``lines`` that the table hasn't got yet and return their number.
+    They may arrive in any order, and a run after a stop takes up what is missing. Rows
+    are copied where they are read, without a shuffle."""
+    new = sorted(_files(lines) - table.loads())
     if new:
-        table.merge(lines if len(new) == len(files) else lines.filter(_identity().isin(new)), new)
+        table.write(lines.filter(_file().isin(new)).withColumn("load", _file()))
     return len(new)
 
 
-def _schema(lines: DataFrame, columns: list[str]) -> T.StructType:
-    return T.StructType([lines.schema[c] for c in columns])
-
-
 def case_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The case line list without exact repeated rows (revisions stay)."""
     return distinct_rows(Tables(spark, base_dir).case_lines.select(*CASE_COLUMNS))
 
 
-def _upsert(spark: SparkSession, base_dir: str, lines: str, key: str, columns: list[str]) -> DataFrame:
-    path = table_path(base_dir, lines)
-    schema = _schema(spark.read.parquet(path), columns)
-    table = curated_table(spark, kept_dir(spark, f"curated_{lines}", path), key, schema)
-    refresh(table, path)
-    return table.read()
+def _upsert(spark: SparkSession, base_dir: str, name: str, key: str, columns: list[str]) -> DataFrame:
+    path = table_path(base_dir, name)
+    lines = spark.read.parquet(path)
+    table = LoadTable(spark, kept_dir(spark, f"loads_of_{name}", path), lines.select(*columns).schema)
+    refresh(table, lines)
+    return latest_versions(table.read(), key, columns).select(*columns)
 
 
 def case_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,108 +152,56 @@ def unlinked_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("province", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("loaded_at", T.TimestampType()),
-    ]
+SERIES_SCHEMA = (
+    "province string, date date, date_str string, num_days bigint, count bigint, cumsum bigint, count_per_MM double, cumsum_per_MM double"
 )
-SERIES_SCHEMA = T.StructType(
-    [
-        T.StructField("province", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("date_str", T.StringType()),
-        T.StructField("num_days", T.LongType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("cumsum", T.LongType()),
-        T.StructField("count_per_MM", T.DoubleType()),
-        T.StructField("cumsum_per_MM", T.DoubleType()),
-        T.StructField("version", T.LongType()),
-    ]
-)
-
-
-def _sum_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"), F.max("loaded_at").alias("loaded_at"))
-
-
-def _latest_series(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of each province's latest version (entities x days, so a small table)."""
-    latest = F.max("version").over(Window.partitionBy(*keys))
-    return rows.withColumn("_latest", latest).filter("version = _latest").drop("_latest")
 
 
 class IncrementalProvinceSeries:
-    """The province case series kept current load by load.
+    """The province case series kept current file by file.
 
-    A load adds its daily counts to a kept table. The series of a province depends on
-    all its days (running totals, first date), so the provinces that the load touches,
-    and no others, get a new version in the kept series. Both tables log the load; one
-    that only reached the counts before a stop is made up for before anything else.
+    A new file adds its daily counts to a kept table, ``counts``. The series of a province
+    depends on all its days (running totals, first date), so provinces whose counts are
+    no longer those of the kept ``series``, and no others, are written anew there. That
+    comparison also finds what a run left undone when it was stopped.
     """
 
     def __init__(self, spark: SparkSession, root: str, pops: DataFrame):
-        self.pops = pops
-        self.counts = KeyedTable(spark, f"{root}/counts", ["province", "date"], COUNT_SCHEMA, _sum_counts)
-        self.series = KeyedTable(spark, f"{root}/series", ["province"], SERIES_SCHEMA, _latest_series)
+        self.spark, self.pops = spark, pops
+        self.counts = LoadTable(spark, f"{root}/counts", "province string, date date, count bigint, loaded_at timestamp")
+        self.series = LoadTable(spark, f"{root}/series", SERIES_SCHEMA)
 
     def watermark(self) -> datetime.datetime | None:
         """The greatest ``loaded_at`` of all rows counted so far."""
         return self.counts.read().agg(F.max("loaded_at")).first()[0]
 
-    def _counted(self) -> DataFrame:
-        """The daily counts, without days whose rows were all taken back."""
-        return self.counts.read().filter("count != 0")
-
-    def catch_up(self) -> None:
-        """Give the provinces of loads that the series lacks a new version."""
-        done = self.series.loads()
-        for commit in self.counts.commits():
-            if commit.compacted or done.issuperset(commit.loads):
-                continue
-            touched = self.counts.read_commit(commit).select("province").distinct()
-            counts = self._counted().drop("loaded_at").join(touched, "province", "left_semi")
-            s = days_since_first(running_total(counts, "province"), "province")
-            s = with_rates(join_population(s, self.pops, "province")).withColumn("date_str", F.date_format("date", "yyyy-MM-dd"))
-            self.series.merge(s.withColumn("version", F.lit(commit.version)), commit.loads)
-
-    def apply(self, load: DataFrame, name: str) -> None:
-        """Add one load of line-list rows, known as ``name``. One that was added before
-        changes nothing."""
-        self.counts.merge(self._rows(load), [name])
-        self.catch_up()
-
-    @staticmethod
-    def _rows(load: DataFrame) -> DataFrame:
-        return placed(load, CASE_DATE, keep=("loaded_at",)).withColumn("count", F.lit(1)).select(*COUNT_SCHEMA.fieldNames())
-
-    def refresh(self, lines: DataFrame) -> None:
-        """Add the files of ``lines`` that aren't counted yet as one load, whatever the
-        ``loaded_at`` of their rows.
-
-        Where a counted file has changed or is gone, its rows can't be told from others
-        in the counts. One merge then takes all counts back and counts every file anew,
-        under the next turn's number, which stands before the names of its files."""
-        self.catch_up()
-        known = [load.split("|", 1) for load in self.counts.loads()]
-        turn = max((int(number) for number, _ in known), default=0)
-        counted = {file for number, file in known if int(number) == turn}
+    def refresh(self, lines: DataFrame) -> set[str]:
+        """Count the files of ``lines`` that aren't counted yet and bring the series up to
+        date; returns the provinces written anew. Files that are gone, or were replaced,
+        no longer count."""
         files = _files(lines)
-        if counted <= files:
-            new = sorted(files - counted)
-            rows = self._rows(lines.filter(_identity().isin(new)) if counted else lines)
-        else:
-            turn, new = turn + 1, sorted(files)
-            rows = self._rows(lines).union(self.counts.read().withColumn("count", -F.col("count")))
+        new = sorted(files - self.counts.loads())
         if new:
-            self.counts.merge(rows, [f"{turn}|{file}" for file in new])
-            self.catch_up()
+            rows = placed(lines.filter(_file().isin(new)).withColumn("load", _file()), CASE_DATE, keep=("loaded_at", "load"))
+            counted = rows.groupBy("load", "province", "date").agg(F.count("*").alias("count"), F.max("loaded_at").alias("loaded_at"))
+            self.counts.write(counted.repartition("load"))
+        present = self.spark.createDataFrame([(file,) for file in sorted(files)], "load string")
+        daily = self.counts.read().join(present, "load", "left_semi").groupBy("province", "date").agg(F.sum("count").alias("count"))
+        daily = staged(self.spark, "province_daily_counts", daily)
+        changed = staged(self.spark, "changed_provinces", self._digests(daily).exceptAll(self._digests(self.series.read())).select("province"))
+        series = province_series_from_counts(daily.join(changed, "province", "left_semi"), self.pops).series
+        # Hashes name the partitions, as any text can be the name of a province.
+        self.series.write(series.withColumn("load", F.hex(F.xxhash64("province"))).repartition("load"))
+        self.present = daily.select("province").distinct()
+        return {row.province for row in changed.collect()}
+
+    @staticmethod
+    def _digests(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("province").agg(F.sum(F.xxhash64("date", "count").cast("decimal(38,0)")).alias("digest"))
 
     def read(self) -> DataFrame:
-        present = self._counted().select("province").distinct()
-        return self.series.read().join(present, "province", "left_semi").select(*PROVINCE_SERIES_COLUMNS)
+        """The series of all provinces that had rows at the last refresh."""
+        return self.series.read().join(self.present, "province", "left_semi").select(*PROVINCE_SERIES_COLUMNS)
 
 
 def load_boundaries(lines: DataFrame, n_loads: int) -> list[datetime.datetime]:
@@ -287,8 +219,7 @@ def incremental_series_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Take the case line list's files that came since the last run through the kept
     series, and return the series, which equals a full rebuild."""
     t = Tables(spark, base_dir)
-    # Not "province_series": tables of that name know their loads by time, not by file.
-    root = kept_dir(spark, "province_series_by_file", table_path(base_dir, "case_lines"))
+    root = kept_dir(spark, "province_series", table_path(base_dir, "case_lines"))
     state = IncrementalProvinceSeries(spark, root, build_province_population(t.population_pages))
     state.refresh(t.case_lines)
     return state.read()

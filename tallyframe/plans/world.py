@@ -154,7 +154,8 @@ def wide_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     for feed, table in FEEDS.items():
         wide = t.read(table)
         candidates = wide.columns[ID_COLUMNS:]
-        good = [c for c in candidates if day_column_date(c) is not None]
+        # The staged feeds name days in one form only; the source's own files have another.
+        good = [c for c in candidates if c.startswith("d_") and day_column_date(c) is not None]
         dates = sorted(day_column_date(c) for c in good)
         first = datetime.date.fromisoformat(dates[0]) if dates else None
         last = datetime.date.fromisoformat(dates[-1]) if dates else None
@@ -181,7 +182,6 @@ def wide_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-
 #: Columns of the source's own files that aren't days, with their names here.
 SOURCE_COLUMNS = {"Province/State": "province_state", "Country/Region": "country_region", "Lat": "latitude", "Long": "longitude"}
 

@@ -1,15 +1,13 @@
-"""Versioned outputs that are replaced without deleting anything.
+"""Versioned outputs and tables that grow load by load.
 
-Two small conventions, both append-only so a job can stop at any point and
-be run again:
+Two small conventions, by which a job can stop at any point and be run again:
 
 * ``DatasetStore`` writes each dataset of a run into a folder of its own and
   then appends a row to a manifest. The current copy of a dataset is the one
   named by its latest committed manifest row, so a failed write leaves the
   previous copy current, and a rerun never sees half-written output.
-* ``KeyedTable`` keeps one row per key. A merge writes its rows into a folder
-  of their own and then appends a log row that names the loads they came from,
-  so a load is merged once however often it is offered.
+* ``LoadTable`` keeps the rows of each load in a partition of its own, which a
+  repeated load replaces.
 """
 
 from __future__ import annotations
@@ -125,92 +123,26 @@ def record_outcomes(store: DatasetStore, run_id: str, outcomes: list[Outcome]) -
     store.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{store.root}/_outcomes")
 
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("loads", T.ArrayType(T.StringType())),
-        T.StructField("compacted", T.BooleanType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+class LoadTable:
+    """A Parquet table with one partition for each load: a staged file, say, or a
+    micro-batch. A load that is written again replaces its own partition, so it counts
+    once however often it is offered, and loads may come in any order. What the table
+    holds for a key is chosen or summed when it is read."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        self.spark, self.path = spark, path
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-class KeyedTable:
-    """A table holding one row per key, kept current load by load.
-
-    ``combine(rows, keys)`` reduces rows to those to keep, grouping by ``keys``: the
-    latest version per key, say, or summed counts. It must not matter how rows are
-    divided into loads or in which order these come. A merge writes its own combined
-    rows and nothing else, so a small load costs little however large the table is.
-    Reading combines what the merges left; every ``compact_after`` merges these rows
-    are written anew as one. One writer at a time.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        schema: T.StructType,
-        combine: Callable[[DataFrame, list[str]], DataFrame],
-        compact_after: int = 16,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-        self.combine = combine
-        self.compact_after = compact_after
-        self.log_path = f"{self.root}/_log"
+    def write(self, rows: DataFrame) -> None:
+        """Write ``rows``, whose ``load`` names the partition of each."""
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows.select(*columns, "load").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(self.path)
 
-    def commits(self) -> list:
-        """Log rows in order, one per merge or compaction."""
-        log = _read_log(self.spark, self.log_path, LOG_SCHEMA)
-        return [] if log is None else log.orderBy("version").collect()
+    def read(self) -> DataFrame:
+        """All rows with their ``load``."""
+        schema = T.StructType([*self.schema, T.StructField("load", T.StringType())])
+        found = _read_log(self.spark, self.path, schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
     def loads(self) -> set[str]:
-        """Identities of all loads merged so far."""
-        return {load for commit in self.commits() for load in commit.loads}
-
-    @staticmethod
-    def _live(commits: list) -> list:
-        last = max((i for i, commit in enumerate(commits) if commit.compacted), default=0)
-        return commits[last:]
-
-    def read_commit(self, commit) -> DataFrame:
-        """The rows that one merge brought."""
-        return self.spark.read.schema(self.schema).parquet(commit.path)
-
-    def read(self) -> DataFrame:
-        live = self._live(self.commits())
-        if not live:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*[commit.path for commit in live])
-        return rows if len(live) == 1 else self.combine(rows, self.keys).select(*self.schema.fieldNames())
-
-    def _commit(self, rows: DataFrame, version: int, loads: Sequence[str], compacted: bool) -> None:
-        # The folder's name is new with every attempt, so one that was cut short is never met again.
-        path = f"{self.root}/v={version:09d}-{new_run_id()}"
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        entry = [(version, path, list(loads), compacted, _now())]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def merge(self, batch: DataFrame, loads: Sequence[str] = ()) -> bool:
-        """Merge ``batch``, known as ``loads``; False if these were all merged before."""
-        commits = self.commits()
-        known = {load for commit in commits for load in commit.loads}
-        if loads and known.issuperset(loads):
-            return False
-        version = commits[-1].version + 1 if commits else 1
-        batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        self._commit(self.combine(batch, self.keys), version, loads, False)
-        if len(self._live(commits)) + 1 >= self.compact_after:
-            self._commit(self.read(), version + 1, [], True)
-        return True
-
-    def superseded(self) -> list[str]:
-        """Folders that a compaction replaced. Once no reader uses them they can be removed."""
-        commits = self.commits()
-        live = {commit.path for commit in self._live(commits)}
-        return [commit.path for commit in commits if commit.path not in live]
+        return {row[0] for row in self.read().select("load").distinct().collect()}

@@ -1,29 +1,17 @@
 """Continuous job over the arriving cumulative feed: the latest typed value
-per health region, metric and day, upserted per micro-batch."""
+per health region, metric and day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.operators.latest import latest_per_key
 from tallyframe.plans.feeds import FEED_KEY, typed_feed
 from tallyframe.session import kept_dir
-from tallyframe.sources.store import KeyedTable
-from tallyframe.streaming.sinks import run_available, table_stream
+from tallyframe.streaming.sinks import maintain, table_stream
 
 LATEST_COLUMNS = ["health_region", "metric", "date", "value", "revised", "loaded_at"]
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("health_region", T.StringType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("value", T.LongType()),
-        T.StructField("revised", T.BooleanType()),
-        T.StructField("loaded_at", T.TimestampType()),
-    ]
-)
 
 
 def _latest_value(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -32,16 +20,10 @@ def _latest_value(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def maintain_feed_latest(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
-    """Upsert each micro-batch of typed feed rows into a table keyed by region,
-    metric and date under ``root``; returns the table's rows."""
-    sink = KeyedTable(spark, f"{root}/sink", FEED_KEY, LATEST_SCHEMA, _latest_value)
+    """Add each micro-batch of typed feed rows to the sink under ``root``; returns the
+    latest value of each region, metric and date."""
     typed = typed_feed(feed).filter(F.col("date").isNotNull()).select(*LATEST_COLUMNS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(batch, [str(batch_id)])
-
-    run_available(typed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return sink.read().select(*LATEST_COLUMNS)
+    return _latest_value(maintain(spark, typed, root), FEED_KEY).select(*LATEST_COLUMNS)
 
 
 def stream_feed_latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 * ``stream_case_counts``: daily counts per province and report day, a
   stateful aggregate without a watermark, so a row however late still lands
   in its own report day. State holds one count per province and day.
-* ``stream_case_upsert``: the curated latest-version list, merged per
-  micro-batch (a row only replaces a kept row with an earlier ``loaded_at``).
+* ``stream_case_upsert``: the latest version of each case over all
+  micro-batches so far.
 * ``stream_late_arrivals``: rows per load day and province, with late rows
   and rows with unusable dates.
 """
@@ -13,34 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.functions.dates import days_between, strict_dmy_date, utc_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
-from tallyframe.plans.curation import CASE_COLUMNS, curated_table
+from tallyframe.plans.curation import CASE_COLUMNS, latest_versions
 from tallyframe.plans.line_lists import CASE_DATE, placed
 from tallyframe.session import kept_dir
-from tallyframe.sources.store import KeyedTable
-from tallyframe.streaming.sinks import BATCH, latest_batch, run_available, table_stream, with_batch
-
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("province", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("count", T.LongType()),
-        T.StructField(BATCH, T.LongType()),
-    ]
-)
-ARRIVALS_SCHEMA = T.StructType(
-    [
-        T.StructField("load_day", T.DateType()),
-        T.StructField("province", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_late", T.LongType()),
-        T.StructField("n_bad_date", T.LongType()),
-        T.StructField(BATCH, T.LongType()),
-    ]
-)
+from tallyframe.streaming.sinks import latest_batch, maintain, table_stream
+
 LATE_AFTER_DAYS = 7
 
 
@@ -50,15 +30,9 @@ def case_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def maintain_case_counts(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Run the count stream into a sink keyed by province and date under
-    ``root`` until the staged rows are processed; returns the sink's rows."""
-    sink = KeyedTable(spark, f"{root}/sink", ["province", "date"], COUNTS_SCHEMA, latest_batch)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(with_batch(batch, batch_id), [str(batch_id)])
-
-    run_available(case_counts_stream(lines).writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
-    return sink.read().select("province", "date", "count")
+    """Run the count stream into its sink under ``root`` until the staged rows are
+    processed; returns the latest count of each province and date."""
+    return latest_batch(maintain(spark, case_counts_stream(lines), root, "update"), ["province", "date"])
 
 
 def stream_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,15 +42,9 @@ def stream_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Merge each micro-batch of case rows into the curated table under ``root``."""
-    schema = T.StructType([lines.schema[c] for c in CASE_COLUMNS])
-    table = curated_table(spark, f"{root}/curated", "case_id", schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, [str(batch_id)])
-
-    run_available(lines.select(*CASE_COLUMNS).writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return table.read().select(*CASE_COLUMNS)
+    """Add each micro-batch of case rows to the sink under ``root``; returns the latest
+    version of each case."""
+    return latest_versions(maintain(spark, lines.select(*CASE_COLUMNS), root), "case_id", CASE_COLUMNS).select(*CASE_COLUMNS)
 
 
 def stream_case_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,13 +71,7 @@ def late_arrivals_stream(lines: DataFrame) -> DataFrame:
 
 
 def maintain_late_arrivals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    sink = KeyedTable(spark, f"{root}/sink", ["load_day", "province"], ARRIVALS_SCHEMA, latest_batch)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(with_batch(batch, batch_id), [str(batch_id)])
-
-    run_available(late_arrivals_stream(lines).writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
-    return sink.read().select("load_day", "province", "n_rows", "n_late", "n_bad_date")
+    return latest_batch(maintain(spark, late_arrivals_stream(lines), root, "update"), ["load_day", "province"])
 
 
 def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

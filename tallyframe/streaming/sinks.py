@@ -1,10 +1,10 @@
-"""Streaming sources and an idempotent keyed sink for Structured Streaming.
+"""Streaming sources and an idempotent sink for Structured Streaming.
 
-A file stream source picks up staged loads as they land. Each micro-batch is
-merged into a ``KeyedTable`` from ``foreachBatch`` under its batch number. The
-query's checkpoint records progress and aggregation state, so a stopped query
-restarts where it left off; a micro-batch replayed after a failure is merged
-once.
+A file stream source picks up staged loads as they land. ``foreachBatch`` writes
+each micro-batch as a partition of a ``LoadTable``, named by the batch number.
+The query's checkpoint records progress and aggregation state, so a stopped query
+restarts where it left off; a micro-batch replayed after a failure replaces its
+own partition.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.latest import latest_per_key
+from tallyframe.sources.store import LoadTable
 
-BATCH = "_batch"
-
-
-#: Input bytes of a micro-batch. Large, as each one is a merge of its own.
+#: Input bytes of a micro-batch. Large, as each one is a partition of its own.
 BATCH_BYTES = 64 << 30
 
 
@@ -32,14 +30,21 @@ def table_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+def latest_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of a sink fed by an update-mode aggregate: each key's latest."""
+    return latest_per_key(rows, keys, [F.col("load").cast("long")]).drop("load")
+
 
+def maintain(spark: SparkSession, stream: DataFrame, root: str, mode: str = "append") -> DataFrame:
+    """Run ``stream`` into the sink under ``root`` until all staged rows are processed;
+    returns the sink's rows."""
+    sink = LoadTable(spark, f"{root}/sink", stream.schema)
 
-def latest_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Combine for sinks fed by update-mode aggregates: each key keeps the row
-    of its latest micro-batch (a replayed batch brings identical rows)."""
-    return latest_per_key(rows, keys, [BATCH])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch.withColumn("load", F.lit(str(batch_id))))
+
+    run_available(stream.writeStream.outputMode(mode).foreachBatch(write), f"{root}/checkpoint")
+    return sink.read()
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -13,7 +13,7 @@ from tallyframe.plans import curation, line_lists
 from tallyframe.plans.population import build_province_population
 from tallyframe.session import kept_dir
 from tallyframe.sources.files import CSV_OPTIONS
-from tallyframe.sources.store import DatasetStore, KeyedTable
+from tallyframe.sources.store import DatasetStore, LoadTable
 
 
 def _folder() -> str:
@@ -29,82 +29,42 @@ def _halves(lines):
     return lines.filter(F.unix_micros("loaded_at") <= cut), lines.filter(F.unix_micros("loaded_at") > cut)
 
 
-def test_upsert_is_order_free_and_idempotent(spark, odd):
+def test_upsert_is_order_free_and_takes_each_file_once(spark, odd):
     lines = spark.read.parquet(f"{odd}/case_lines.parquet").select(*curation.CASE_COLUMNS)
     early, late = _halves(lines)
-    # The older load arrives last and is offered twice.
-    table = curation.curated_table(spark, _folder(), "case_id", lines.schema)
-    assert table.merge(late, ["late"])
-    assert table.merge(early, ["early"])
-    assert not table.merge(early, ["early"])
-    assert _same(table.read(), curation.latest_versions(lines, "case_id"))
-    assert table.read().groupBy("case_id").count().filter("count > 1").count() == 0
-
-
-def test_refresh_merges_only_new_files_in_any_order(spark, sf0001):
-    lines = spark.read.parquet(f"{sf0001}/case_lines.parquet").select(*curation.CASE_COLUMNS)
-    early, late = _halves(lines)
     staged, root = _folder() + "/case_lines.parquet", _folder()
+    # The older loads arrive last.
     late.coalesce(1).write.parquet(staged)
-    assert curation.refresh(curation.curated_table(spark, root, "case_id", lines.schema), staged) == 1
+    assert curation.refresh(LoadTable(spark, root, lines.schema), spark.read.parquet(staged)) == 1
     early.repartition(3).write.mode("append").parquet(staged)
     # A new process opens the same table.
-    again = curation.curated_table(spark, root, "case_id", lines.schema)
-    assert curation.refresh(again, staged) == 3
-    assert curation.refresh(again, staged) == 0
-    assert _same(again.read(), curation.latest_versions(lines, "case_id"))
+    again = LoadTable(spark, root, lines.schema)
+    assert [curation.refresh(again, spark.read.parquet(staged)) for _ in range(2)] == [3, 0]
+    assert _same(curation.latest_versions(again.read(), "case_id", curation.CASE_COLUMNS), curation.latest_versions(lines, "case_id"))
+    assert again.read().count() == lines.count()
 
 
-def test_merge_cut_short_can_be_retried(spark):
-    table = KeyedTable(spark, _folder(), ["k"], spark.range(0).selectExpr("id AS k", "id AS v").schema, lambda rows, keys: rows.groupBy(*keys).agg(F.sum("v").alias("v")))
-    rows = spark.range(10).selectExpr("id AS k", "id AS v")
-    assert table.merge(rows, ["a"])
+def test_a_load_cut_short_or_repeated_counts_once(spark):
+    table = LoadTable(spark, _folder(), "k bigint, v bigint")
+    load = lambda name, v="id": spark.range(10).selectExpr("id AS k", f"{v} AS v", f"'{name}' AS load")
+    table.write(load("a"))
     # Made up for the test: some rows are written before a task fails.
-    broken = rows.selectExpr("k", "IF(k = 9, raise_error('made-up failure'), v) AS v")
     for _ in range(2):
         with pytest.raises(Exception, match="made-up failure"):
-            table.merge(broken, ["b"])
-    assert table.merge(rows, ["b"])
-    assert {r.k: r.v for r in table.read().collect()} == {k: 2 * k for k in range(10)}
-
-
-def test_small_load_writes_little_and_compaction_changes_nothing(spark):
-    root = _folder()
-    table = KeyedTable(spark, root, ["k"], spark.range(0).selectExpr("id AS k", "id AS v").schema, lambda rows, keys: rows.groupBy(*keys).agg(F.max("v").alias("v")), compact_after=3)
-    size = lambda commit: sum(f.stat().st_size for f in Path(commit.path).glob("*.parquet"))
-    table.merge(spark.range(100_000).selectExpr("id AS k", "0 AS v"), ["large"])
-    table.merge(spark.range(5).selectExpr("id AS k", "7 AS v"), ["small"])
-    large, small = table.commits()
-    assert size(small) < size(large) / 50
-    assert table.superseded() == []
-    table.merge(spark.range(5).selectExpr("id AS k", "3 AS v"), ["third"])
-    assert [c.compacted for c in table.commits()] == [False, False, False, True]
-    assert len(table.superseded()) == 3
-    assert table.read().count() == 100_000 and table.read().filter("v = 7").count() == 5
+            table.write(load("b", "IF(id = 9, raise_error('made-up failure'), id)"))
+    assert table.loads() == {"a"}
+    table.write(load("b"))
+    table.write(load("b", "2 * id"))
+    assert table.loads() == {"a", "b"}
+    assert {r.k: r.v for r in table.read().groupBy("k").agg(F.sum("v").alias("v")).collect()} == {k: 3 * k for k in range(10)}
 
 
 def test_upsert_query_resumes_its_kept_table(spark, sf0001):
     first = curation.case_line_upsert(spark, sf0001)
-    folders = lambda: len(list(Path(kept_dir(spark, "curated_case_lines", f"{sf0001}/case_lines.parquet")).glob("v=*")))
-    n = folders()
+    files = lambda: len(list(Path(kept_dir(spark, "loads_of_case_lines", f"{sf0001}/case_lines.parquet")).rglob("*.parquet")))
+    n = files()
     assert _same(curation.case_line_upsert(spark, sf0001), first)
-    assert folders() == n
-
-
-def test_incremental_series_matches_full_rebuild_across_a_restart(spark, sf0001):
-    lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
-    pops = build_province_population(spark.read.parquet(f"{sf0001}/population_pages.parquet"))
-    root = _folder()
-    early, late = _halves(lines)
-    state = curation.IncrementalProvinceSeries(spark, root, pops)
-    state.apply(early, "early")
-    # The next load reaches the counts, then the run stops before the series.
-    state.catch_up = lambda: None
-    state.apply(late, "late")
-    resumed = curation.IncrementalProvinceSeries(spark, root, pops)
-    resumed.apply(late, "late")
-    full = line_lists.province_series(line_lists.placed(lines, "date_report"), pops).series
-    assert _same(resumed.read(), full)
+    assert files() == n > 0
 
 
 def test_incremental_series_counts_late_and_replaced_files(spark, sf0001):
@@ -126,11 +86,21 @@ def test_incremental_series_counts_late_and_replaced_files(spark, sf0001):
 def test_incremental_series_rewrites_only_touched_provinces(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/case_lines.parquet")
     pops = build_province_population(spark.read.parquet(f"{sf0001}/population_pages.parquet"))
-    state = curation.IncrementalProvinceSeries(spark, _folder(), pops)
-    state.apply(lines, "all")
-    state.apply(lines.filter("province = 'Highmere'").limit(5), "more")
-    last = state.series.commits()[-1]
-    assert {r[0] for r in state.series.read_commit(last).select("province").distinct().collect()} == {"Highmere"}
+    staged, root = _folder() + "/case_lines.parquet", _folder()
+    state = curation.IncrementalProvinceSeries(spark, root, pops)
+    lines.write.parquet(staged)
+    everything = state.refresh(spark.read.parquet(staged))
+    assert len(everything) > 5 and state.refresh(spark.read.parquet(staged)) == set()
+    more = lines.filter("province = 'Highmere'").limit(5)
+    more.write.mode("append").parquet(staged)
+    # The run stops once the new file is counted; the next one finds the province.
+    state.series.write = lambda rows: None
+    assert state.refresh(spark.read.parquet(staged)) == {"Highmere"}
+    resumed = curation.IncrementalProvinceSeries(spark, root, pops)
+    assert resumed.refresh(spark.read.parquet(staged)) == {"Highmere"}
+    assert resumed.watermark() == lines.agg(F.max("loaded_at")).first()[0]
+    full = line_lists.province_series(line_lists.placed(lines.union(more), "date_report"), pops).series
+    assert _same(resumed.read(), full)
 
 
 def test_staged_csv_comes_back_as_it_was(spark):
