@@ -13,13 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm import samples, tables
 
 #: Labelled documents of either class that a model is fitted on.
 SAMPLE = 2000
+#: Bytes of their features, for either class, that reach the driver. No document has more
+#: than a twentieth of them.
+SAMPLE_BYTES = 64 << 20
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 WORD = re.compile(r"\w+")
 SLOTS = 1 << 18
@@ -128,11 +131,21 @@ class Model:
         return float(-np.expm1(harmless)), offending
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Model:
-    """A model of ``labels.toxic`` from at most ``per_class`` documents of either class.
-    Without both classes every text scores about 0."""
+def bounded(bags: DataFrame, most: int) -> DataFrame:
+    """Documents of ``bags`` whose features take ``most`` bytes at most for either label.
+    None has more than a twentieth of these; the order of a hash chooses among them."""
+    size = F.octet_length("slots") + F.octet_length("sizes")
+    order = Window.partitionBy("label").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = bags.withColumn("key", F.xxhash64("slots", "sizes"))
+    sizes = keyed.select("label", "key", size.alias("size")).filter(F.col("size") <= most // 20).distinct()
+    return keyed.join(sizes.withColumn("sum", F.sum("size").over(order)).filter(F.col("sum") <= most), ["label", "key"], "left_semi")
+
+
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE, most: int = SAMPLE_BYTES) -> Model:
+    """A model of ``labels.toxic`` from at most ``per_class`` documents of either class
+    and ``most`` bytes of their features. Without both classes every text scores about 0."""
     bags = samples.labelled(docs, labels, "toxic", per_class).mapInArrow(_bags, "label int, slots binary, sizes binary")
-    return Model.fit(bags.collect())
+    return Model.fit(bounded(tables.staged(bags, "toxicity-sample"), most).collect())
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
