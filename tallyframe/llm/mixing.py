@@ -67,8 +67,10 @@ def _block(seed: int) -> Column:
 
 
 def draws(docs: DataFrame, budget: float | None = None, seed: int = 0, **target: float) -> DataFrame:
-    """How often each block of a source is drawn: ``source``, ``block``, ``weight`` of the
-    source, ``epochs`` that it is read, and ``copies``. ``target`` goes to :func:`exponent`.
+    """When each block of a source is read: ``source``, ``block``, ``weight`` of the source,
+    ``epochs`` that it is read, and ``reads``, the number of each epoch that has the block
+    and the block's ``place`` in it, both from 0. A reader that takes a source's blocks by
+    epoch and place gets a new permutation each time. ``target`` goes to :func:`exponent`.
 
     Tokens are words. ``budget`` is their number to draw; None takes the least at which
     each source is read at least once, so that no document is left out. Null is a source
@@ -80,22 +82,23 @@ def draws(docs: DataFrame, budget: float | None = None, seed: int = 0, **target:
     sources = blocks.groupBy("source").agg(F.sum("tokens").alias("own")).filter("own > 0")
     total = sources.agg(F.sum("own")).first()[0]
     if not total:
-        return blocks.select("source", "block", F.lit(0.0).alias("weight"), F.lit(1.0).alias("epochs"), F.lit(1).alias("copies"))
+        once = F.array(F.struct(F.lit(0).alias("epoch"), F.lit(0).alias("place")))
+        return blocks.select("source", "block", F.lit(0.0).alias("weight"), F.lit(1.0).alias("epochs"), once.alias("reads"))
     shares = sources.withColumn("share", F.col("own") / total)
     power = F.pow("share", F.lit(exponent(shares, **target)))
     norm, least = shares.agg(F.sum(power), F.min(power / F.col("share"))).first()
     drawn = total * norm / least if budget is None else budget
     weight = power / norm
-    weights = shares.select("source", "own", weight.alias("weight"), F.round(weight * drawn / F.col("own"), 9).alias("epochs"))
-    whole = F.floor("epochs")
-    permuted = W.partitionBy(blocks.source).orderBy(F.xxhash64(F.lit(seed), whole, "block"), "block")
-    fits = F.sum("tokens").over(permuted) <= (F.col("epochs") - whole) * F.col("own")
-    return blocks.join(weights, blocks.source.eqNullSafe(weights.source), "left").select(
-        blocks.source,
-        "block",
-        F.coalesce("weight", F.lit(0.0)).alias("weight"),
-        F.coalesce("epochs", F.lit(1.0)).alias("epochs"),
-        F.coalesce(whole + fits.cast("int"), F.lit(1)).cast("int").alias("copies"),
+    weights = shares.select(F.col("source").alias("_source"), "own", weight.alias("weight"), F.round(weight * drawn / F.col("own"), 9).alias("epochs"))
+    planned = blocks.join(weights, F.col("source").eqNullSafe(F.col("_source")), "left").fillna({"own": 0, "weight": 0.0, "epochs": 1.0})
+    begun = planned.select("*", F.explode(F.sequence(F.lit(0), F.ceil("epochs").cast("int"))).alias("epoch"))
+    permuted = W.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "block"), "block")
+    left = F.col("epochs") - F.col("epoch")
+    # The last epoch has the part that is left of one, and takes blocks while they fit.
+    fits = (left >= 1) | ((left > 0) & (F.sum("tokens").over(permuted) <= left * F.col("own")))
+    placed = begun.select("*", F.when(fits, F.struct("epoch", (F.row_number().over(permuted) - 1).alias("place"))).alias("read"))
+    return placed.groupBy("source", "block").agg(
+        F.first("weight").alias("weight"), F.first("epochs").alias("epochs"), F.sort_array(F.collect_list("read")).alias("reads")
     )
 
 
@@ -107,16 +110,18 @@ def _drawn(docs: DataFrame, seed: int, options: dict, columns: Callable[[DataFra
 
 
 def counted(docs: DataFrame, seed: int = 0, **options: float) -> DataFrame:
-    """Each document with its ``source``, the source's ``weight`` and ``epochs``, and how
-    many ``copies`` of it are drawn. Options are those of :func:`draws`."""
-    return _drawn(docs, seed, options, lambda found: [docs.doc_id, docs.source, found.weight, found.epochs, found.copies])
+    """Each document with its ``source``, the source's ``weight`` and ``epochs``, how many
+    ``copies`` of it are drawn, and the ``reads`` of its ``block``. Options are those of
+    :func:`draws`. A null text has no words and is drawn with its block."""
+    copies = lambda found: F.size(found.reads).alias("copies")
+    return _drawn(docs, seed, options, lambda found: [docs.doc_id, docs.source, found.weight, found.epochs, copies(found), found.block, found.reads])
 
 
 def mixture(docs: DataFrame, seed: int = 0, **options: float) -> DataFrame:
     """``docs`` with each row as often as it is drawn. Options are those of :func:`draws`."""
     names = docs.columns
     rows = _drawn(
-        docs, seed, options, lambda found: [F.struct(*(docs[name] for name in names)).alias("row"), F.explode(F.array_repeat(F.lit(0), found.copies))]
+        docs, seed, options, lambda found: [F.struct(*(docs[name] for name in names)).alias("row"), F.explode(found.reads)]
     )
     return rows.select("row.*")
 
