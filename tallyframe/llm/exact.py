@@ -50,6 +50,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .filter("group_size > 1")
     )
+    # Two written tables are joined, so a text with very many copies can be split.
+    groups = tables.staged(groups, "exact-groups")
     keep_id = F.coalesce("keep_id", "doc_id")
     return found.join(groups, "recipe", "left").select(
         "doc_id",

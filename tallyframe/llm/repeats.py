@@ -197,7 +197,7 @@ def _sorted_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
     found = tables.staged(found, "repeat-windows")
     open_ = found.filter("string IS NOT NULL")
     first = open_.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last")
-    later = open_.join(first, "string").filter("doc_id > first")
+    later = open_.join(tables.staged(first, "repeat-first-windows"), "string").filter("doc_id > first")
     columns = "doc_id", "digest", "start", "n"
     return found.filter("string IS NULL").select(*columns).union(later.select(*columns))
 

@@ -110,7 +110,7 @@ def near_groups(found: DataFrame, radius: int = 2) -> DataFrame:
     nodes = tables.staged(found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-nodes")
     groups = connected(links(nodes, radius), "a", "b")
     named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return found.join(tables.staged(named, "simhash-groups"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

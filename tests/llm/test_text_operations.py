@@ -109,6 +109,14 @@ def test_mixture_meets_its_targets(spark):
     drawn = {r.source: r for r in mixing.counted(docs, repetition=3.0).groupBy("source").agg(F.first("epochs").alias("epochs"), F.min("copies").alias("least"), F.sum("copies").alias("n")).collect()}
     assert drawn["big"].epochs == 1 and drawn["big"].n == 900
     assert drawn[None].epochs == pytest.approx(3, abs=1e-3) and all(r.least >= 1 for r in drawn.values())
+    # Each epoch of a source places its blocks anew and without a gap.
+    orders = {}
+    for row in mixing.draws(docs, repetition=3.0).collect():
+        for read in row.reads:
+            orders.setdefault((row.source, read.epoch), {})[read.place] = row.block
+    assert all(sorted(order) == list(range(len(order))) for order in orders.values())
+    first, second = [[order[place] for place in sorted(order)] for order in (orders["small", 0], orders["small", 1])]
+    assert first != second and set(second) <= set(first)
     mixed = mixing.mixture(docs, repetition=3.0)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.n for r in drawn.values())
     shares = spark.createDataFrame([(0.9,), (0.09,), (0.01,)], "share double")
@@ -206,3 +214,14 @@ def test_deep_pages_need_little_memory():
     assert [block.text for block in page.blocks] == ["deep"] and page.blocks[0].branch.count("/") == article.DEEPEST
     assert tracemalloc.get_traced_memory()[1] < 20e6
     tracemalloc.stop()
+
+
+def test_the_sample_for_toxicity_is_bounded_in_bytes(spark):
+    rows = [(i % 2, bytes([i]) * (1000 if i % 5 else 90_000), b"1234") for i in range(200)]
+    bags = spark.createDataFrame(rows, "label int, slots binary, sizes binary")
+    kept = toxicity.bounded(bags, 40_000).collect()
+    assert {row.label for row in kept} == {0, 1}
+    for label in (0, 1):
+        sizes = [len(row.slots) + 4 for row in kept if row.label == label]
+        assert 38_000 < sum(sizes) <= 40_000 and max(sizes) < 2000
+    assert toxicity.bounded(bags.filter("length(slots) = 1000"), 10**9).count() == 160
