@@ -1,9 +1,10 @@
 """Text quality by positive-unlabelled learning.
 
 Good texts are known by their labels; what the rest of a crawl is worth isn't. The
-classifier sees trusted good texts, unlabelled text and the share of good text that
-the labels let one expect, and minimises the non-negative unbiased risk: the part of
-the unlabelled risk that good texts explain is taken off, though never below zero.
+classifier sees trusted good texts and unlabelled text alone. It estimates the share of
+good text among the latter, the class prior, and minimises the non-negative unbiased
+risk: the part of the unlabelled risk that good texts explain is taken off, though never
+below zero.
 """
 
 from __future__ import annotations
@@ -89,20 +90,37 @@ class Model:
         return model
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones.
+
+    Above any score lie at least as many unlabelled texts as that share of the good ones
+    would bring, and hardly more where nothing else scores as high. So the least ratio of
+    both parts estimates it. The scores come from a model of one half of the texts and are
+    counted on the other; a margin for chance keeps a few high scores from deciding."""
+    model = Model.fit(good[::2], unlabelled[::2], prior=0.5, steps=300)
+    above, rest = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
+    if not len(above) or not len(rest):
+        return 0.5
+    part = 1 - np.arange(len(above)) / len(above)
+    other = 1 - np.searchsorted(rest, above) / len(rest)
+    margin = 1 / np.sqrt(len(above)) + 1 / np.sqrt(len(rest))
+    best = np.argmin((other + margin) / part)
+    return float(np.clip(other[best] / part[best], 0.01, 0.99))
+
+
 def fit(docs: DataFrame, labels: DataFrame, held_out: Column, size: int = SAMPLE) -> Model:
     """A model from about ``size`` documents that ``labels.quality`` marks 1 and as many
-    of ``docs`` whatever they are, both outside ``held_out``. The labels' share of ones
-    estimates that of good text. Raises ``ValueError`` where no text is marked 1."""
-    known = labels.filter(~held_out & F.col("quality").isin(0, 1))
-    prior, marked = known.agg(F.avg("quality"), F.sum("quality")).first()
-    if not marked:
+    of ``docs`` whatever they are, both outside ``held_out``. Other labels aren't used.
+    Raises ``ValueError`` where no text is marked 1."""
+    known = labels.filter(~held_out & (F.col("quality") == 1))
+    if known.isEmpty():
         raise ValueError("no document is labelled as good")
-    good = samples.labelled(docs, known.filter("quality = 1"), "quality", size)
+    good = samples.labelled(docs, known, "quality", size)
     every = max(1, docs.count() // size)
     rest = tables.texts(docs.filter(~held_out & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))).select(F.lit(-1).alias("label"), "text")
     rows = good.union(rest).mapInArrow(_features, "label int, features array<double>").collect()
     own = [np.array([row.features for row in rows if row.label == label]).reshape(-1, FEATURES) for label in (1, -1)]
-    return Model.fit(*own, prior=min(prior, 0.99))
+    return Model.fit(*own, prior=class_prior(*own))
 
 
 def _scored(docs: DataFrame, columns: list[str], model: Model) -> DataFrame:
@@ -133,7 +151,8 @@ def accepted(docs: DataFrame, model: Model, least: float = ACCEPTED) -> DataFram
 
 
 def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality of every document, learned without the quarter that is held out."""
+    """Quality of every document, learned without the quarter that is held out. Without
+    any document labelled as good, this raises ``ValueError``."""
     docs, held_out = tables.read(spark, base_dir, "documents"), samples.held_out(4, 2)
     model = fit(docs, tables.read(spark, base_dir, "labels"), held_out)
     return score(docs, model).select(
