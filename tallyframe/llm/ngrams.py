@@ -32,7 +32,7 @@ from tallyframe.session import scratch_dir
 #: white space, so no word is hashed as these are.
 BEGIN, END = pd.util.hash_array(np.array(["\n", " "], object), categorize=False).view(np.int64)
 #: Bytes of texts that are cut into words together.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 #: The files' type for each Spark type.
 KINDS = {"bigint": "<i8", "float": "<f4"}
 
