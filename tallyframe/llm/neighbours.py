@@ -20,10 +20,12 @@ from pyspark.sql import Window as W
 
 from tallyframe.llm import tables
 
-#: Centroids of each half, and vectors that they are fitted on.
-CENTROIDS, SAMPLE = 64, 20_000
-#: Part of all vectors that a query's cells must hold, and their least number.
-VISITED, LEAST = 0.45, 2000
+#: Least and most centroids of each half, vectors of a cell that their number aims at, and
+#: vectors that they are fitted on.
+CENTROIDS, CELL, SAMPLE = (64, 1024), 12, 20_000
+#: Part of the nearest vectors that a query's cells must hold, queries that it is measured
+#: on, and the least number of vectors that the cells must hold.
+RECALL, MEASURED, LEAST = 0.95, 300, 2000
 #: Vectors of a block, which a task holds while queries pass by.
 BLOCK = 32_768
 
@@ -78,6 +80,25 @@ class Index:
         return seen
 
 
+def share_to_visit(index: Index, points: np.ndarray, k: int, recall: float = RECALL) -> float:
+    """The part of all vectors that the cells of a query must hold to have ``recall`` of its
+    ``k`` nearest, measured on some of the sampled ``points`` among all of them. In a
+    sample neighbours are further away than in the table, so this is rather too much."""
+    cells = np.stack([x.argmin(axis=1) for x in index.distances(points)], axis=1)
+    held = index.counts.ravel()
+    needed = []
+    for at in range(min(MEASURED, len(points))):
+        distances = ((points - points[at]) ** 2).sum(axis=1)
+        distances[at] = np.inf
+        nearest = np.argsort(distances)[: min(k, len(points) - 1)]
+        first, second = (x[0] for x in index.distances(points[at : at + 1]))
+        order = np.argsort((first[:, None] + second).ravel())
+        sums = np.empty(len(held))
+        sums[order] = held[order].cumsum()
+        needed += sums[cells[nearest, 0] * len(second) + cells[nearest, 1]].tolist()
+    return float(np.quantile(needed, recall) / max(1, held.sum())) if needed else 1.0
+
+
 def _cells(vectors: DataFrame, index: Index) -> DataFrame:
     """``vectors`` with the centroid of each half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,26 +174,29 @@ def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip([0, *cuts], [*cuts, len(keys)])
 
 
-def fit(vectors: DataFrame, size: int) -> Index:
-    """Codebooks from at most ``SAMPLE`` vectors, and the size of every cell."""
+def fit(vectors: DataFrame, size: int, k: int) -> tuple[Index, float]:
+    """Codebooks from at most ``SAMPLE`` vectors with the size of every cell, and the part of
+    all vectors that a search for the ``k`` nearest has to visit."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     points = _vectors(sample, size)
-    index = Index(size, (_centroids(points[:, : size // 2], CENTROIDS), _centroids(points[:, size // 2 :], CENTROIDS)))
+    centroids = int(np.clip((vectors.count() / CELL) ** 0.5, *CENTROIDS))
+    index = Index(size, (_centroids(points[:, : size // 2], centroids), _centroids(points[:, size // 2 :], centroids)))
     counts = np.zeros([len(book) for book in index.books], np.int64)
     for row in _cells(vectors, index).groupBy("i", "j").count().collect():
         counts[row.i, row.j] = row["count"]
     index.counts = counts
-    return index
+    return index, share_to_visit(index, points, k)
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 10, visited: float = VISITED) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int = 10, visited: float | None = None) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` (``id``, ``vector``) that
     ``is_query`` chooses: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     Euclidean distance; ties go to the smaller id.
 
     A query's own id is no candidate. Vectors that are null or zero, hold null or
     non-finite components, or differ in size from most take no part. Cells with many
-    vectors are dealt to blocks, and all vectors of a visited cell are compared.
+    vectors are dealt to blocks, and all vectors of a visited cell are compared. ``visited``
+    is the part of all vectors that a query's cells must hold; by default it is measured.
     """
     schema = T.StructType([T.StructField(n, T.LongType()) for n in ("query_id", "vec_id")] + [T.StructField("score", T.DoubleType())])
     sizes = vectors.filter(valid("vector")).groupBy(F.size("vector").alias("size")).count()
@@ -180,12 +204,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, visited: float = V
     if most is None or most.size < 2:
         return vectors.sparkSession.createDataFrame([], schema).select("query_id", F.lit(0).alias("rank"), "vec_id", "score")
     vectors = vectors.filter(valid("vector", most.size)).select(F.col("id").cast("long"), F.col("vector").cast("array<float>"))
-    index = fit(vectors, most.size)
+    index, measured = fit(vectors, most.size, k)
     blocks = F.lit([int(-(-n // BLOCK)) or 1 for n in index.counts.sum(axis=1)])[F.col("i")]
     rows = _cells(vectors, index).select(
         "i", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), "id", "vector", "j", F.lit(None).cast("binary").alias("visited")
     )
-    enough = max(LEAST, int(visited * index.counts.sum()))
+    enough = max(LEAST, int((measured if visited is None else visited) * index.counts.sum()))
     queries = _visits(vectors.filter(is_query), index, enough).select(
         "i", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "id", "vector", F.lit(0).alias("j"), "visited"
     )

@@ -225,3 +225,26 @@ def test_the_sample_for_toxicity_is_bounded_in_bytes(spark):
         sizes = [len(row.slots) + 4 for row in kept if row.label == label]
         assert 38_000 < sum(sizes) <= 40_000 and max(sizes) < 2000
     assert toxicity.bounded(bags.filter("length(slots) = 1000"), 10**9).count() == 160
+
+
+def test_the_share_of_good_texts_is_estimated_without_bad_labels():
+    dice = np.random.default_rng(3)
+    draw = lambda n, middle: dice.normal(middle, 1, (n, quality.FEATURES))
+    for share in (0.2, 0.5, 0.8):
+        mixed = dice.permutation(np.concatenate([draw(int(4000 * share), 0), draw(int(4000 * (1 - share)), 1.5)]))
+        assert quality.class_prior(draw(2000, 0), mixed) == pytest.approx(share, abs=0.06)
+
+
+def test_clustered_vectors_need_few_visits():
+    dice = np.random.default_rng(4)
+
+    def share(points: np.ndarray) -> float:
+        half = points.shape[1] // 2
+        index = neighbours.Index(2 * half, (neighbours._centroids(points[:, :half], 64), neighbours._centroids(points[:, half:], 64)))
+        index.counts = np.zeros((64, 64), np.int64)
+        np.add.at(index.counts, tuple(x.argmin(axis=1) for x in index.distances(points)), 1)
+        return neighbours.share_to_visit(index, points, 10)
+
+    centres = dice.normal(size=(60, 32)) * 20
+    assert share(centres[dice.integers(60, size=4000)] + dice.normal(size=(4000, 32))) < 0.1
+    assert share(dice.normal(size=(4000, 32))) > 0.3
