@@ -248,3 +248,10 @@ def test_clustered_vectors_need_few_visits():
     centres = dice.normal(size=(60, 32)) * 20
     assert share(centres[dice.integers(60, size=4000)] + dice.normal(size=(4000, 32))) < 0.1
     assert share(dice.normal(size=(4000, 32))) > 0.3
+
+
+def test_only_pages_with_plain_marked_articles_are_left_out_of_the_tree():
+    plain = "<div class=ad>x</div><ARTICLE id=a><p>text</p></ARTICLE><ul><li>y</ul>"
+    assert not article._has_branches(plain)
+    assert article._has_branches(plain.replace("<p>", "<div>"))
+    assert article._has_branches(f"<main>{plain}</main>") and article._has_branches("<p>text</p>") and article._has_branches("")
