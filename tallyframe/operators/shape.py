@@ -7,9 +7,9 @@ driver); the data itself never leaves the executors.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import day_column_date
@@ -35,11 +35,15 @@ def _dates_of(days: Sequence[str]) -> F.Column:
     return F.expr("array(" + ", ".join(f"DATE'{day_column_date(c)}'" for c in days) + ")")
 
 
-def _long_positions(df: DataFrame, ids: Sequence[str], days: Sequence[str], value: str) -> DataFrame:
+def day_values(days: Sequence[str]) -> Column:
+    """A row's values in the day columns ``days`` as one array."""
+    return F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS BIGINT)" for c in days) + ")")
+
+
+def _long_positions(df: DataFrame, ids: Sequence[str], values: Column, value: str) -> DataFrame:
     # One array of the row's day values exploded with positions: a single
     # generator over one array, which stays compact in generated code however
     # many day columns there are (a 700-way unpivot does not).
-    values = F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS BIGINT)" for c in days) + ")")
     return df.select(*ids, F.posexplode(values).alias("_pos", value))
 
 
@@ -49,15 +53,21 @@ def unpivot_days(
     """One row per input row and day column: ``ids``, ``date``, ``value``.
     Missing values are kept as NULL."""
     days = list(days) if days is not None else day_columns(df)
-    long = _long_positions(df, ids, days, value)
+    long = _long_positions(df, ids, day_values(days), value)
     return long.select(*ids, F.element_at(_dates_of(days), F.col("_pos") + 1).alias(date), value)
 
 
 def sum_days_by(
-    df: DataFrame, key: str | Sequence[str], value: str = "cumsum", date: str = "date", days: Sequence[str] | None = None
+    df: DataFrame,
+    key: str | Sequence[str],
+    value: str = "cumsum",
+    date: str = "date",
+    days: Sequence[str] | None = None,
+    along: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Dense per-key daily totals of a wide table: one row per key and day
-    column, the sum over the key's rows with NULL counted as 0.
+    column, the sum over the key's rows with NULL counted as 0. ``along`` changes
+    the array of a row's values, in the order of ``days``, before the sum.
 
     The rows are turned long before the sum so one aggregate serves every
     day; the partial aggregate leaves one row per key and day in each
@@ -65,7 +75,7 @@ def sum_days_by(
     """
     keys = [key] if isinstance(key, str) else list(key)
     days = list(days) if days is not None else day_columns(df)
-    long = _long_positions(df, keys, days, "_v")
+    long = _long_positions(df, keys, along(day_values(days)) if along else day_values(days), "_v")
     summed = long.groupBy(*keys, "_pos").agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias(value))
     return summed.select(*keys, F.element_at(_dates_of(days), F.col("_pos") + 1).alias(date), value)
 
