@@ -54,7 +54,8 @@ def waves(daily: DataFrame) -> DataFrame:
     depends on the calendar and not on the number of cases.
     """
     until = daily.groupBy("level").agg(F.unix_date(F.max("date")).alias("until"))
-    days = daily.join(until, "level").select("level", "name", F.unix_date("date").alias("day"), "count", "until")
+    # One row per level, and levels are few. A shuffle by level would put each into one task.
+    days = daily.join(F.broadcast(until), "level").select("level", "name", F.unix_date("date").alias("day"), "count", "until")
     dates = [F.date_from_unix_date(day).alias(date) for day, date in (("start", "start_date"), ("end", "end_date"), ("peak_day", "peak_date"))]
     return days.groupBy("level", "name").applyInPandas(_waves, _WAVE_SCHEMA).select("level", "name", "wave", *dates, "peak")
 
