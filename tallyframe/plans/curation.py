@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import days_between, strict_dmy_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
-from tallyframe.operators.latest import distinct_rows, latest_per_key
+from tallyframe.operators.latest import distinct_rows, latest_per_key, latest_rows
 from tallyframe.plans.line_lists import CASE_DATE, DEATH_DATE, PROVINCE_SERIES_COLUMNS, placed, province_series, province_series_from_counts
 from tallyframe.plans.population import build_province_population
 from tallyframe.plans.reported import staged
@@ -94,7 +94,7 @@ def _upsert(spark: SparkSession, base_dir: str, name: str, key: str, columns: li
     lines = spark.read.parquet(path)
     table = LoadTable(spark, kept_dir(spark, f"loads_of_{name}", path), lines.select(*columns).schema)
     refresh(table, lines)
-    return latest_versions(table.read(), key, columns).select(*columns)
+    return latest_rows(table.read().select(*columns), [key], ["loaded_at"])
 
 
 def case_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

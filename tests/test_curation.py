@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators.latest import split_repeated
 from tallyframe.plans import curation, line_lists
 from tallyframe.plans.population import build_province_population
 from tallyframe.session import kept_dir
 from tallyframe.sources.files import CSV_OPTIONS
 from tallyframe.sources.store import DatasetStore, LoadTable
+from tests.shuffled import shuffled_bytes
 
 
 def _folder() -> str:
@@ -121,3 +123,36 @@ def test_failed_dataset_keeps_previous_copy(spark):
     except Exception:
         pass
     assert [r["x"] for r in store.read("d").collect()] == [1]
+
+
+def _long_lines(spark) -> str:
+    """A made-up case list of 4,000 rows with 600 bytes of text each; every hundredth case
+    comes as two copies and a later version."""
+    text = lambda name: F.repeat(F.sha2(F.concat_ws("-", F.lit(name), "case_id"), 256), 3).alias(name)
+    fixed = {"case_id": F.col("case_id"), "loaded_at": F.timestamp_seconds("case_id"), "case_source": text("case_source")}
+    cases = spark.range(4000).withColumnRenamed("id", "case_id")
+    lines = cases.select(*[fixed.get(c, text(c) if c in ("additional_info", "age", "sex") else F.lit(None).cast("string")).alias(c) for c in curation.CASE_COLUMNS])
+    some = lines.filter("case_id % 100 = 0")
+    later = some.withColumns({"loaded_at": F.expr("loaded_at + INTERVAL 1 DAY"), "age": F.lit("40")})
+    base = _folder()
+    lines.unionByName(some).unionByName(later).write.parquet(f"{base}/case_lines.parquet")
+    return base
+
+
+@pytest.mark.parametrize("query", [curation.case_line_upsert])
+def test_rows_of_their_own_are_not_shuffled(spark, query):
+    base = _long_lines(spark)
+    got = query(spark, base)
+    assert shuffled_bytes(got) < 4000 * 100
+    lines = spark.read.parquet(f"{base}/case_lines.parquet")
+    assert got.count() == 4000
+    assert _same(got, curation.latest_versions(lines, "case_id"))
+
+
+def test_split_leaves_no_repeated_key_among_single_rows(spark):
+    rows = spark.range(20000).selectExpr("IF(id % 50 = 0, id % 1000, id) AS a", "IF(id % 3 = 0, NULL, 'x') AS b", "id AS c")
+    single, repeated = split_repeated(rows, ["a", "b"])
+    assert _same(single.unionByName(repeated), rows)
+    assert single.count() == single.select("a", "b").distinct().count()
+    assert single.join(repeated, (single.a == repeated.a) & single.b.eqNullSafe(repeated.b)).count() == 0
+    assert repeated.count() < 600
