@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import days_between, strict_dmy_date, utc_date
 from tallyframe.functions.names import PROVINCE_ALIASES, canonical_name
-from tallyframe.plans.curation import CASE_COLUMNS, latest_versions
+from tallyframe.operators.latest import latest_rows
+from tallyframe.plans.curation import CASE_COLUMNS
 from tallyframe.plans.line_lists import CASE_DATE, placed
 from tallyframe.session import kept_dir
 from tallyframe.streaming.sinks import latest_batch, maintain, table_stream
@@ -44,7 +45,7 @@ def stream_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def maintain_case_upsert(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Add each micro-batch of case rows to the sink under ``root``; returns the latest
     version of each case."""
-    return latest_versions(maintain(spark, lines.select(*CASE_COLUMNS), root), "case_id", CASE_COLUMNS).select(*CASE_COLUMNS)
+    return latest_rows(maintain(spark, lines.select(*CASE_COLUMNS), root).select(*CASE_COLUMNS), ["case_id"], ["loaded_at"])
 
 
 def stream_case_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyframe.plans.population import build_province_population
 from tallyframe.session import kept_dir
 from tallyframe.sources.files import CSV_OPTIONS
 from tallyframe.sources.store import DatasetStore, LoadTable
+from tallyframe.streaming import line_list as stream_lines
 from tests.shuffled import shuffled_bytes
 
 
@@ -139,7 +140,7 @@ def _long_lines(spark) -> str:
     return base
 
 
-@pytest.mark.parametrize("query", [curation.case_line_upsert])
+@pytest.mark.parametrize("query", [curation.case_line_upsert, stream_lines.stream_case_upsert])
 def test_rows_of_their_own_are_not_shuffled(spark, query):
     base = _long_lines(spark)
     got = query(spark, base)
