@@ -60,6 +60,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return single.unionByName(latest_per_key(repeated, keys, order))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Collapse rows equal in every column (NULLs compare equal)."""
-    return df.dropDuplicates()
+def distinct_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collapse rows equal in every column (NULLs compare equal). Only rows that share
+    ``keys``, any columns in which few different rows are equal, are moved and compared."""
+    single, repeated = split_repeated(df, keys)
+    return single.unionByName(repeated.dropDuplicates())

@@ -86,7 +86,7 @@ def refresh(table: LoadTable, lines: DataFrame) -> int:
 
 def case_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The case line list without exact repeated rows (revisions stay)."""
-    return distinct_rows(Tables(spark, base_dir).case_lines.select(*CASE_COLUMNS))
+    return distinct_rows(Tables(spark, base_dir).case_lines.select(*CASE_COLUMNS), ["case_id", "loaded_at"])
 
 
 def _upsert(spark: SparkSession, base_dir: str, name: str, key: str, columns: list[str]) -> DataFrame:

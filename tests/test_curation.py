@@ -140,14 +140,14 @@ def _long_lines(spark) -> str:
     return base
 
 
-@pytest.mark.parametrize("query", [curation.case_line_upsert, stream_lines.stream_case_upsert])
+@pytest.mark.parametrize("query", [curation.case_line_upsert, stream_lines.stream_case_upsert, curation.case_line_dedup])
 def test_rows_of_their_own_are_not_shuffled(spark, query):
     base = _long_lines(spark)
     got = query(spark, base)
     assert shuffled_bytes(got) < 4000 * 100
     lines = spark.read.parquet(f"{base}/case_lines.parquet")
-    assert got.count() == 4000
-    assert _same(got, curation.latest_versions(lines, "case_id"))
+    assert got.count() == (4040 if query is curation.case_line_dedup else 4000)
+    assert _same(got, lines.distinct() if query is curation.case_line_dedup else curation.latest_versions(lines, "case_id"))
 
 
 def test_split_leaves_no_repeated_key_among_single_rows(spark):
