@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.session import new_run_id, output_dir
@@ -33,20 +33,25 @@ def sheet_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     is_header = F.col("row_idx") == HEADER_ROW
     is_data = F.col("row_idx") > HEADER_ROW
     width = F.size("cells")
-    # Header widths first (one row per sheet), then a single pass over the rows.
-    header = grid.filter(is_header).groupBy("sheet").agg(
-        F.max(width).alias("header_width"),
-        F.max(F.size(F.filter("cells", lambda c: c == F.lit("")))).alias("n_blank_header_names"),
-    )
-    rows = grid.join(header, on="sheet", how="left")
-    stats = rows.groupBy("sheet").agg(
+    # Rows are counted by width before they meet by sheet, so no cells are moved and a
+    # sheet of any length is a few rows by then.
+    widths = grid.groupBy("sheet", width.alias("width")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(is_header).alias("has_header"),
+        F.max(F.when(is_header, width)).alias("header_width"),
+        F.max(F.when(is_header, F.size(F.filter("cells", lambda c: c == F.lit(""))))).alias("n_blank_header_names"),
+        F.count(F.when(is_data, 1)).alias("n_data_rows"),
+    )
+    rows = widths.withColumn("header_width", F.max("header_width").over(Window.partitionBy("sheet")))
+    short = F.when(F.col("width") < F.col("header_width"), F.col("n_data_rows")).otherwise(0)
+    stats = rows.groupBy("sheet").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max("has_header").alias("has_header"),
         F.max("header_width").alias("header_width"),
         F.max("n_blank_header_names").alias("n_blank_header_names"),
-        F.count(F.when(is_data, 1)).alias("n_data_rows"),
-        F.count(F.when(is_data & (width < F.col("header_width")), 1)).alias("_short"),
-        F.max(F.when(is_data, width)).alias("max_width"),
+        F.sum("n_data_rows").alias("n_data_rows"),
+        F.sum(short).alias("_short"),
+        F.max(F.when(F.col("n_data_rows") > 0, F.col("width"))).alias("max_width"),
     )
     return stats.select(
         "sheet",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import line_lists, publish, sheets
 from tallyframe.sources.files import json_records
+from tests.shuffled import shuffled_bytes
 
 
 def test_json_records_keep_nulls_and_use_epoch_millis(spark, tmp_path):
@@ -85,3 +86,21 @@ def test_published_records_are_sorted_across_part_files(spark, sf0001):
         # Entity (the first field), date, then the band when there is one.
         keys = [(next(iter(r.values())), r["date"], r.get("age", "")) for r in records]
         assert keys == sorted(keys)
+
+
+def test_profile_of_long_sheets_moves_no_cells(spark):
+    """A made-up sheet of 5,000 rows beside one without a header."""
+    base = tempfile.mkdtemp(prefix="tallyframe-sheets-")
+    cells = F.expr("CASE WHEN sheet = 'Long' AND row_idx = 3 THEN array('a', '', 'c') WHEN row_idx % 10 = 0 THEN array('x') ELSE array(sha2(CAST(row_idx AS STRING), 256), 'y', 'z') END")
+    rows = spark.range(5000).selectExpr("'Long' AS sheet", "CAST(id AS INT) AS row_idx").union(spark.createDataFrame([("Bare", 0), ("Bare", 4)], "sheet string, row_idx int"))
+    rows.withColumn("cells", cells).write.parquet(f"{base}/sheet_grid.parquet")
+    # As for tables that are too large to broadcast.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        profile = sheets.sheet_profile(spark, base)
+        assert shuffled_bytes(profile) < 10000
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(map(tuple, profile.collect())) == [("Bare", 2, False, None, None, 1, None, 3), ("Long", 5000, True, 3, 1, 4996, 499, 3)]
